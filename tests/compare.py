@@ -22,17 +22,25 @@ def duckdb_result(root: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return (0, "")
-    if isinstance(v, float):
-        if math.isnan(v):
-            return (0, "")
-        return (1, round(v, 6))
+    if isinstance(v, (list, tuple, dict)):
+        return (1, str(v))
+    if pd.isna(v):
+        return (0, "")
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return (1, str(v))
     if hasattr(v, "item"):
         v = v.item()
+    if isinstance(v, bool):
+        return (1, int(v))
     if isinstance(v, float):
+        if v.is_integer() and abs(v) < 2 ** 53:
+            return (1, int(v))
         return (1, round(v, 6))
-    if pd.isna(v) if not isinstance(v, (list, tuple, dict)) else False:
-        return (0, "")
-    return (1, v)
+    if isinstance(v, int):
+        return (1, v)
+    return (1, str(v))
 
 
 def rows_of(df: pd.DataFrame) -> list[tuple]:
