@@ -4,7 +4,9 @@ Rows are range-partitioned on the order columns, which splits even a heavily
 repeated leading value over many tasks, and sorted within each partition.
 Each row's position inside its partition comes from
 ``monotonically_increasing_id`` (partition index in the high bits, position in
-the low 33 bits); the row counts of the partitions, one small row per
+the low 33 bits). These positions are written once and read back: two
+separate range shuffles may draw different boundaries, so every later use must
+see the same copy. The row counts of the partitions, one small row per
 partition, become offsets that are broadcast back. The result is the same as
 a global ``row_number()`` over the order but keeps every task bounded.
 """
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.checks import dedupe
+from skyledger.sources.tables import materialize
 
 _POSITION_BITS = 33
 
@@ -35,10 +38,12 @@ def number_in_order(df: DataFrame, order: Sequence[str], start: int | Column, id
     so the numbering is the same however often a task is retried.
     """
     n = _partitions(df, partitions)
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()
-                          - F.col("_part").cast("long") * F.lit(1 << _POSITION_BITS)))
+    ranged = materialize(
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id()
+                    - F.col("_part").cast("long") * F.lit(1 << _POSITION_BITS)),
+        "numbering")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
     first = start if isinstance(start, Column) else F.lit(start)
