@@ -29,11 +29,12 @@ def open_store(spark: SparkSession, root: str, location: str | None = None) -> B
 
 
 def load_ticket_requests(store: BookingStore, requests: DataFrame, batch: str | None = None,
-                         base: Commit | None = None) -> tuple[DataFrame, Commit]:
+                         base: Commit | None = None, publish: bool = True) -> tuple[DataFrame, Commit]:
     """Number, validate and admit ticket requests, then commit tickets and seats.
 
-    Returns the decisions (``request_seq``, ``ticket_id``, ``reject_reason``)
-    and the new commit.
+    Tickets are appended and the seats taken per flight are recorded as a
+    seat change, both in the same commit. Returns the decisions
+    (``request_seq``, ``ticket_id``, ``reject_reason``) and the new commit.
     """
     base = base or store.head()
     last = store.counter("last_ticket_id", base)
@@ -43,16 +44,17 @@ def load_ticket_requests(store: BookingStore, requests: DataFrame, batch: str |
     admitted = ops.admitted_tickets(decided)
     issued = decided.agg(F.max("ticket_id")).first()[0]
     commit = store.commit(
-        replace={"flights": inventory.decrement_seats(flights, admitted)},
         append={"tickets": admitted},
+        seats_taken=admitted.groupBy("flight_id").agg(F.count(F.lit(1)).alias("taken")),
         quarantine={"ticket_requests": decided.filter(F.col("reject_reason").isNotNull())},
         counters={"last_ticket_id": int(issued) if issued is not None else last},
-        batch=batch, base=base)
+        batch=batch, base=base, publish=publish)
     return decided, commit
 
 
 def load_account_signups(store: BookingStore, signups: DataFrame, as_of_year: int | None = None,
-                         batch: str | None = None, base: Commit | None = None) -> tuple[DataFrame, Commit]:
+                         batch: str | None = None, base: Commit | None = None,
+                         publish: bool = True) -> tuple[DataFrame, Commit]:
     """Validate sign-ups, number the accepted ones and append them to accounts."""
     base = base or store.head()
     last = store.counter("last_account_id", base)
@@ -62,12 +64,12 @@ def load_account_signups(store: BookingStore, signups: DataFrame, as_of_year: in
         append={"accounts": ops.new_accounts(decided)},
         quarantine={"account_signups": decided.filter(F.col("reject_reason").isNotNull())},
         counters={"last_account_id": int(issued) if issued is not None else last},
-        batch=batch, base=base)
+        batch=batch, base=base, publish=publish)
     return decided, commit
 
 
 def load_premium_enrollments(store: BookingStore, enrollments: DataFrame, batch: str | None = None,
-                             base: Commit | None = None) -> tuple[DataFrame, Commit]:
+                             base: Commit | None = None, publish: bool = True) -> tuple[DataFrame, Commit]:
     """Validate enrollments and append the accepted ones to premium_accounts."""
     base = base or store.head()
     decided = store.stage(ops.decide_premium_enrollments(
@@ -75,7 +77,7 @@ def load_premium_enrollments(store: BookingStore, enrollments: DataFrame, batch:
     commit = store.commit(
         append={"premium_accounts": ops.new_premium_rows(decided)},
         quarantine={"premium_enrollments": decided.filter(F.col("reject_reason").isNotNull())},
-        batch=batch, base=base)
+        batch=batch, base=base, publish=publish)
     return decided, commit
 
 

@@ -4,7 +4,7 @@ Layout under the store location::
 
     data/<write id>/<table>/        Parquet files written by one job
     quarantine/<write id>/<feed>/   rejected rows of that job, with reasons
-    _commits/<version>/             one JSON record per commit
+    _commits/<first version>/       JSON records of one publish (usually one commit)
 
 A commit record lists, for every table, the folders that make it up, plus the
 id counters and a batch label. Jobs write all their folders first and the
@@ -14,6 +14,11 @@ before its record is written leaves the store as it was; rerunning it starts
 from the same tables. Appends add a folder to a table's list instead of
 rewriting the table. Nothing is ever deleted in place.
 
+Seat changes of flights are kept as small folders of ``(flight_id, taken)``
+listed in ``seat_deltas`` and subtracted when flights are read, so a booking
+batch writes work proportional to its size, not to the flights table;
+:meth:`BookingStore.compact` folds them into a new flights folder.
+
 A store can start from a seed folder of ``<table>.parquet`` datasets, which
 then serves as version 0 without being copied.
 """
@@ -30,6 +35,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.sources.tables import table_path
 
+SEAT_DELTA = "flight_id long, taken long"
 COUNTERS = {"last_account_id": ("accounts", "account_id"), "last_ticket_id": ("tickets", "ticket_id")}
 
 
@@ -40,6 +46,8 @@ class Commit:
     counters: dict[str, int | None] = field(default_factory=dict)
     batch: str | None = None
     quarantine: dict[str, list[str]] = field(default_factory=dict)
+    seat_deltas: list[str] = field(default_factory=list)
+    pending: bool = False
 
 
 class BookingStore:
@@ -78,8 +86,15 @@ class BookingStore:
         return None
 
     def table(self, name: str, commit: Commit | None = None) -> DataFrame:
-        paths = (commit or self.head()).tables[name]
-        return self.spark.read.schema(schemas.STORED[name]).parquet(*paths)
+        commit = commit or self.head()
+        df = self.spark.read.schema(schemas.STORED[name]).parquet(*commit.tables[name])
+        if name == "flights" and commit.seat_deltas:
+            taken = (self.spark.read.schema(SEAT_DELTA).parquet(*commit.seat_deltas)
+                     .groupBy("flight_id").agg(F.sum("taken").alias("_taken")))
+            df = (df.join(taken, "flight_id", "left")
+                  .withColumn("seats_free", F.col("seats_free") - F.coalesce(F.col("_taken"), F.lit(0)))
+                  .select(*schemas.FLIGHTS.fieldNames()))
+        return df
 
     def tables(self, commit: Commit | None = None) -> dict[str, DataFrame]:
         commit = commit or self.head()
@@ -122,25 +137,68 @@ class BookingStore:
 
     def commit(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
                quarantine: dict[str, DataFrame] | None = None, counters: dict[str, int] | None = None,
-               batch: str | None = None, base: Commit | None = None) -> Commit:
-        """Write changed tables and quarantined rows, then publish one commit record."""
+               batch: str | None = None, base: Commit | None = None, seats_taken: DataFrame | None = None,
+               publish: bool = True) -> Commit:
+        """Write changed tables, seat changes and quarantined rows, then publish one commit record.
+
+        With ``publish=False`` nothing becomes visible; the returned pending
+        commit can be the base of further steps and be published at the end,
+        so a multi-step load becomes visible all at once.
+        """
         base = base or self.head()
         write_id = uuid.uuid4().hex
         tables = {n: list(p) for n, p in base.tables.items()}
+        deltas = list(base.seat_deltas)
         for name, df in (replace or {}).items():
             tables[name] = [self.write(df, "data", name, write_id)]
+            if name == "flights":
+                deltas = []
         for name, df in (append or {}).items():
             tables[name] = tables[name] + [self.write(df, "data", name, write_id)]
-        held = {}
+        if seats_taken is not None:
+            path = f"{self.location}/seat_deltas/{write_id}"
+            seats_taken.select("flight_id", "taken").write.mode("errorifexists").parquet(path)
+            deltas.append(path)
+        held = {k: list(v) for k, v in base.quarantine.items()} if base.pending else {}
         for feed, df in (quarantine or {}).items():
-            held[feed] = [self.write(df, "quarantine", feed, write_id)]
+            held[feed] = held.get(feed, []) + [self.write(df, "quarantine", feed, write_id)]
         merged = dict(base.counters)
         merged.update(counters or {})
-        new = Commit(base.version + 1, tables, merged, batch, held)
-        record = json.dumps(new.__dict__)
-        (self.spark.createDataFrame([(new.version, record)], "version long, record string")
-         .coalesce(1).write.mode("errorifexists").json(f"{self.location}/_commits/{new.version:012d}"))
-        return new
+        new = Commit(base.version + 1, tables, merged, batch, held, deltas, pending=True)
+        return self.publish(new) if publish else new
+
+    def publish(self, commit: Commit, batch: str | None = None) -> Commit:
+        """Make a commit visible by writing its record; readers switch to it at once."""
+        done = Commit(**{**commit.__dict__, "pending": False, "batch": batch or commit.batch})
+        (self.spark.range(1).select(F.lit(done.version).alias("version"),
+                                    F.lit(json.dumps(done.__dict__)).alias("record"))
+         .write.mode("errorifexists").json(f"{self.location}/_commits/{done.version:012d}"))
+        return done
+
+    def publish_series(self, commits: list[Commit]) -> Commit | None:
+        """Publish consecutive commits with one write job; all become visible when it commits."""
+        if not commits:
+            return None
+        done = [Commit(**{**c.__dict__, "pending": False}) for c in commits]
+        rows = [(c.version, json.dumps(c.__dict__)) for c in done]
+        (self.spark.createDataFrame(rows, "version long, record string").coalesce(1)
+         .write.mode("errorifexists").json(f"{self.location}/_commits/{done[0].version:012d}"))
+        return done[-1]
+
+    def compact(self) -> Commit:
+        """Fold recorded seat changes into a new flights folder."""
+        head = self.head()
+        if not head.seat_deltas:
+            return head
+        return self.commit(replace={"flights": self.table("flights", head)}, base=head, batch="compact")
+
+    def batches(self) -> set[str]:
+        """Labels of all committed batches (read once from the commit log)."""
+        records = self._records()
+        if records is None:
+            return set()
+        labels = records.select(F.get_json_object("record", "$.batch").alias("b")).filter("b IS NOT NULL")
+        return {r[0] for r in labels.collect()}
 
 
 def rebuild_store(spark: SparkSession, tables: dict[str, DataFrame], location: str) -> DataFrame:
@@ -158,7 +216,5 @@ def rebuild_store(spark: SparkSession, tables: dict[str, DataFrame], location: s
     written = Commit(0, paths)
     counts = {n: store.table(n, written).count() for n in schemas.STORED}
     counters = {c: store.counter(c, written) for c in COUNTERS}
-    record = Commit(1, paths, counters, "rebuild")
-    (spark.createDataFrame([(1, json.dumps(record.__dict__))], "version long, record string")
-     .coalesce(1).write.mode("errorifexists").json(f"{store.location}/_commits/{1:012d}"))
+    store.publish(Commit(1, paths, counters, "rebuild"))
     return spark.createDataFrame([(n, counts[n]) for n in schemas.STORED], "table_name string, rows bigint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -29,7 +30,11 @@ def _norm(v):
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
-        return (1, str(v))
+        return (1, str(v.date()) if v == v.normalize() else str(v))
+    if isinstance(v, datetime.datetime):
+        return _norm(pd.Timestamp(v))
+    if isinstance(v, datetime.date):
+        return (1, v.isoformat())
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, bool):
