@@ -21,3 +21,10 @@ def approx_fare_quantiles_by_cabin(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_buyers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The accounts buying the most tickets."""
     return ops.approx_top_buyers(read_table(spark, root, "tickets"), k)
+
+
+# Reference SQL (DuckDB): the top-buyer counts are exact, ties broken by account id.
+APPROX_TOP_BUYERS_SQL = """
+SELECT account_id, count(*) AS tickets FROM tickets WHERE account_id IS NOT NULL
+GROUP BY account_id ORDER BY tickets DESC, account_id LIMIT 20
+"""
