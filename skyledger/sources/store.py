@@ -27,7 +27,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,8 @@ from skyledger import schemas
 from skyledger.sources.tables import table_path
 
 SEAT_DELTA = "flight_id long, taken long"
+# Folders of one commit written at the same time (each is its own Spark job).
+_MAX_CONCURRENT_WRITES = 8
 COUNTERS = {"last_account_id": ("accounts", "account_id"), "last_ticket_id": ("tickets", "ticket_id")}
 
 
@@ -129,6 +133,27 @@ class BookingStore:
         out.write.mode("errorifexists").parquet(path)
         return path
 
+    def _write_all(self, jobs: list[tuple[str, str, DataFrame]], write_id: str,
+                   seats_taken: DataFrame | None) -> dict[tuple[str, str], str]:
+        """Write every folder of one commit as concurrent Spark jobs.
+
+        The folders are independent, so the scheduler runs their tasks side by
+        side; a failed write raises here, before any commit record exists.
+        """
+        def seat_deltas() -> str:
+            path = f"{self.location}/seat_deltas/{write_id}"
+            seats_taken.select("flight_id", "taken").write.mode("errorifexists").parquet(path)
+            return path
+
+        calls = {(kind, name): partial(self.write, df, kind, name, write_id) for kind, name, df in jobs}
+        if seats_taken is not None:
+            calls[("seat_deltas", "")] = seat_deltas
+        if len(calls) <= 1:
+            return {k: f() for k, f in calls.items()}
+        with ThreadPoolExecutor(max_workers=min(len(calls), _MAX_CONCURRENT_WRITES)) as pool:
+            futures = {k: pool.submit(f) for k, f in calls.items()}
+            return {k: fut.result() for k, fut in futures.items()}
+
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write an intermediate result once and read it back, cutting its lineage."""
         path = f"{self.location}/staging/{uuid.uuid4().hex}/{name}"
@@ -145,23 +170,27 @@ class BookingStore:
         commit can be the base of further steps and be published at the end,
         so a multi-step load becomes visible all at once.
         """
+        if set(replace or {}) & set(append or {}):
+            raise ValueError("a table is either replaced or appended to in one commit")
         base = base or self.head()
         write_id = uuid.uuid4().hex
+        jobs = ([("data", n, df) for n, df in (replace or {}).items()]
+                + [("data", n, df) for n, df in (append or {}).items()]
+                + [("quarantine", f, df) for f, df in (quarantine or {}).items()])
+        written = self._write_all(jobs, write_id, seats_taken)
         tables = {n: list(p) for n, p in base.tables.items()}
         deltas = list(base.seat_deltas)
-        for name, df in (replace or {}).items():
-            tables[name] = [self.write(df, "data", name, write_id)]
+        for name in replace or {}:
+            tables[name] = [written[("data", name)]]
             if name == "flights":
                 deltas = []
-        for name, df in (append or {}).items():
-            tables[name] = tables[name] + [self.write(df, "data", name, write_id)]
+        for name in append or {}:
+            tables[name] = tables[name] + [written[("data", name)]]
         if seats_taken is not None:
-            path = f"{self.location}/seat_deltas/{write_id}"
-            seats_taken.select("flight_id", "taken").write.mode("errorifexists").parquet(path)
-            deltas.append(path)
+            deltas.append(written[("seat_deltas", "")])
         held = {k: list(v) for k, v in base.quarantine.items()} if base.pending else {}
-        for feed, df in (quarantine or {}).items():
-            held[feed] = held.get(feed, []) + [self.write(df, "quarantine", feed, write_id)]
+        for feed in quarantine or {}:
+            held[feed] = held.get(feed, []) + [written[("quarantine", feed)]]
         merged = dict(base.counters)
         merged.update(counters or {})
         new = Commit(base.version + 1, tables, merged, batch, held, deltas, pending=True)
