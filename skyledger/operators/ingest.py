@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators import checks
-from skyledger.operators.inventory import admit
+from skyledger.operators.inventory import admit_where
 from skyledger.operators.keys import ARRIVAL_ORDER, number_in_order
 
 
@@ -29,13 +29,21 @@ def decide_ticket_requests(requests: DataFrame, flights: DataFrame, accounts: Da
     """
     numbered = number_in_order(checks.dedupe(requests, "request_seq").drop("ticket_id"),
                                ARRIVAL_ORDER, last_ticket_id, "ticket_id")
-    validated = checks.validate_ticket_requests(checks.conform_ticket_requests(numbered), accounts, flights)
-    valid = validated.filter(F.col("reject_reason").isNull())
-    invalid = validated.filter(F.col("reject_reason").isNotNull())
-    decided = (admit(valid, ARRIVAL_ORDER)
-               .withColumn("reject_reason", F.when(~F.col("admitted"), F.lit(checks.SOLD_OUT)))
-               .drop("admitted"))
-    return decided.unionByName(invalid)
+    return judge_ticket_requests(numbered, flights, accounts)
+
+
+def judge_ticket_requests(requests: DataFrame, flights: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Validate and admit requests that are already one row per ``request_seq``.
+
+    Adds ``reject_reason`` as :func:`decide_ticket_requests` does; the
+    outcome depends only on arrival order, never on the ids, so a report of
+    outcomes can skip the numbering.
+    """
+    validated = checks.validate_ticket_requests(checks.conform_ticket_requests(requests), accounts, flights)
+    decided = admit_where(validated, F.col("reject_reason").isNull(), ARRIVAL_ORDER)
+    return (decided.withColumn("reject_reason", F.coalesce(
+                F.col("reject_reason"), F.when(~F.col("admitted"), F.lit(checks.SOLD_OUT))))
+            .drop("admitted"))
 
 
 def admitted_tickets(decided: DataFrame) -> DataFrame:

@@ -142,14 +142,15 @@ def seat_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
     """Count of each outcome of the three feed loads."""
-    req, signups, enr, flights, accounts, tickets, prem = read_tables(
+    req, signups, enr, flights, accounts, prem = read_tables(
         spark, root, "ticket_requests", "account_signups", "premium_enrollments", "flights", "accounts",
-        "tickets", "premium_accounts")
+        "premium_accounts")
     year = parameters.feed_year(signups) if as_of_year is None else as_of_year
+    # Outcomes do not depend on the ids a load would issue, so nothing is numbered here.
     parts = [
-        ops.decide_ticket_requests(req, flights, accounts, keys.last_id(tickets, "ticket_id"))
+        ops.judge_ticket_requests(checks.dedupe(req, "request_seq"), flights, accounts)
         .select(F.lit("ticket_requests").alias("feed"), "reject_reason"),
-        ops.decide_account_signups(signups, keys.last_id(accounts, "account_id"), year)
+        checks.validate_account_signups(checks.dedupe(signups, "signup_seq"), year)
         .select(F.lit("account_signups").alias("feed"), "reject_reason"),
         ops.decide_premium_enrollments(enr, prem, accounts)
         .select(F.lit("premium_enrollments").alias("feed"), "reject_reason"),
