@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import blank_to_null
 from skyledger.operators.common import distinct_airlines, distinct_flights
 from skyledger.operators.inventory import admit_bookings
+from skyledger.sources.tables import materialize
 
 ROUTE_FEATURES = ["departure_code", "arrival_code", "airline_name", "aircraft_type"]
 
 
 def _encoder(categorical: list[str], numeric: list[str]) -> list:
-    stages: list = []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
+    # One indexer for all columns: their category counts come from a single pass.
+    stages: list = [StringIndexer(inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical],
+                                  handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
                                 outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + numeric, outputCol="features",
@@ -38,6 +39,18 @@ def _encoder(categorical: list[str], numeric: list[str]) -> list:
     return stages
 
 
+def held_out_split(rows: DataFrame, key_columns: list[str], seed: int,
+                   train_tenths: int = 8) -> tuple[DataFrame, DataFrame]:
+    """Split rows about ``train_tenths``:rest by a seeded hash of ``key_columns``.
+
+    The side of a row depends only on its values, so a recomputed partition
+    lands every row on the same side without the sort a random split needs;
+    repeated rows stay together, so none is both trained on and held out.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key_columns], F.lit(seed)), F.lit(10))
+    return rows.filter(bucket < train_tenths), rows.filter(bucket >= train_tenths)
+
+
 def flight_features(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """One row per flight with its route, carrier name and aircraft type."""
     names = distinct_airlines(airlines).select("airline_id", "airline_name")
@@ -57,8 +70,9 @@ def predict_sellout(flights: DataFrame, airlines: DataFrame, requests: DataFrame
 
     Demand is the number of distinct requests naming the flight; the label
     says whether first-come-first-served admission of those requests leaves
-    no free seat. The model is fitted on a random 80% of flights, its area
-    under the ROC curve is measured on the rest, and every flight is scored.
+    no free seat. The model is fitted on about 80% of flights, chosen by a
+    seeded hash of the flight id; its area under the ROC curve is measured on
+    the rest, and every flight is scored.
     """
     demand = requests.dropDuplicates(["request_seq"]).groupBy("flight_id").agg(F.count(F.lit(1)).alias("demand"))
     taken = (admit_bookings(requests, flights).filter("admitted").groupBy("flight_id")
@@ -69,7 +83,8 @@ def predict_sellout(flights: DataFrame, airlines: DataFrame, requests: DataFrame
             .withColumn("sold_out", (F.col("seats_free") - F.coalesce(F.col("taken"), F.lit(0)) <= 0))
             .withColumn("label", F.col("sold_out").cast("double"))
             .withColumn("demand_per_seat", F.col("demand") / F.greatest(F.col("seats"), F.lit(1.0))))
-    train, test = rows.randomSplit([0.8, 0.2], seed)
+    rows = materialize(rows, "sellout-training-rows")
+    train, test = held_out_split(rows, ["flight_id"], seed)
     pipeline = Pipeline(stages=_encoder(ROUTE_FEATURES, ["demand", "seats", "demand_per_seat"])
                         + [LogisticRegression(maxIter=50, regParam=0.001)])
     model = pipeline.fit(train)
@@ -85,14 +100,20 @@ def predict_fare(tickets: DataFrame, flights: DataFrame, airlines: DataFrame, re
                  seed: int = 7) -> Fitted:
     """Learn ticket prices from cabin, aircraft type, route and carrier; price requests.
 
-    Fitted on a random 80% of sold tickets; the held-out metric is R².
+    Fitted on about 80% of sold tickets, chosen by a seeded hash; the
+    held-out metric is R² on the rest.
     """
     feats = flight_features(flights, airlines).drop("seats_free")
-    sold = (tickets.select("flight_id", "cabin", F.col("price").cast("double").alias("label"))
-            .join(feats, "flight_id"))
-    train, test = sold.randomSplit([0.8, 0.2], seed)
+    # Every fitting pass scans these rows, so they are joined once and stored.
+    sold = materialize(tickets.select("flight_id", "cabin", F.col("price").cast("double").alias("label"))
+                       .join(feats, "flight_id"), "fare-training-rows")
+    train, test = held_out_split(sold, sold.columns, seed)
+    # L-BFGS: each iteration is one distributed pass and the driver holds only
+    # vectors as long as the feature count, which grows with the airports; the
+    # normal equations would need a dense square of that size on the driver.
     pipeline = Pipeline(stages=_encoder(["cabin", *ROUTE_FEATURES], [])
-                        + [LinearRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0)])
+                        + [LinearRegression(solver="l-bfgs", maxIter=20, tol=1e-4, regParam=0.01,
+                                            elasticNetParam=0.0)])
     model = pipeline.fit(train)
     r2 = RegressionEvaluator(metricName="r2").evaluate(model.transform(test))
     asked = (requests.dropDuplicates(["request_seq"])
