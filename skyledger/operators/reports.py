@@ -120,6 +120,26 @@ def revenue_by_airline(tickets: DataFrame, flights: DataFrame, airlines: DataFra
                  (F.sum("paid100") / F.lit(100)).alias("net")))
 
 
+def premium_share_by_airline(tickets: DataFrame, flights: DataFrame, airlines: DataFrame,
+                             premium_accounts: DataFrame) -> DataFrame:
+    """Tickets, tickets bought by premium accounts, and their share, per carrier name.
+
+    A ticket counts as premium when its buyer has a premium row; tickets
+    without a buyer are standard. Counts are summed per flight first, so
+    only one row per flight meets the flight and carrier tables.
+    """
+    members = premium_accounts.select("account_id").distinct().withColumn("_premium", F.lit(1))
+    per_flight = (tickets.select("flight_id", "account_id").join(members, "account_id", "left")
+                  .groupBy("flight_id")
+                  .agg(F.count(F.lit(1)).alias("n"), F.count("_premium").alias("p")))
+    fleet = distinct_flights(flights).select("flight_id", "airline_id")
+    names = distinct_airlines(airlines).select("airline_id", "airline_name")
+    return (per_flight.join(fleet, "flight_id").join(names, "airline_id")
+            .groupBy("airline_name")
+            .agg(F.sum("n").alias("tickets"), F.sum("p").alias("premium_tickets"))
+            .withColumn("premium_share", F.col("premium_tickets") / F.col("tickets")))
+
+
 def average_discounted_fare_by_cabin_tier(tickets: DataFrame, accounts: DataFrame,
                                           premium_accounts: DataFrame) -> DataFrame:
     """Count and mean price paid per cabin and customer tier."""

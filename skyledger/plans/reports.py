@@ -57,6 +57,11 @@ def revenue_by_airline(spark: SparkSession, root: str) -> DataFrame:
     return ops.revenue_by_airline(*read_tables(spark, root, "tickets", "flights", "airlines", "premium_accounts"))
 
 
+def premium_share_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each carrier's tickets bought by premium customers."""
+    return ops.premium_share_by_airline(*read_tables(spark, root, "tickets", "flights", "airlines", "premium_accounts"))
+
+
 def average_discounted_fare_by_cabin_tier(spark: SparkSession, root: str) -> DataFrame:
     """Mean price paid after discount per cabin and tier."""
     return ops.average_discounted_fare_by_cabin_tier(*read_tables(spark, root, "tickets", "accounts", "premium_accounts"))
@@ -140,6 +145,15 @@ LEFT JOIN premium_accounts p ON t.account_id = p.account_id
 GROUP BY a.airline_name
 """
 
+PREMIUM_SHARE_BY_AIRLINE_SQL = f"""
+SELECT a.airline_name, count(*) AS tickets, count(p.account_id) AS premium_tickets,
+       count(p.account_id) / count(*) AS premium_share
+FROM tickets t JOIN {_FLIGHTS} f ON t.flight_id = f.flight_id
+JOIN {_AIRLINES} a ON f.airline_id = a.airline_id
+LEFT JOIN (SELECT DISTINCT account_id FROM premium_accounts) p ON t.account_id = p.account_id
+GROUP BY a.airline_name
+"""
+
 AVERAGE_DISCOUNTED_FARE_BY_CABIN_TIER_SQL = """
 SELECT t.cabin, CASE WHEN p.account_id IS NOT NULL THEN 'premium' ELSE 'standard' END AS tier,
        count(*) AS tickets,
