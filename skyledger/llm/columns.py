@@ -7,11 +7,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.keys import number_in_order
+
+#: A word that only white space separates, and what separates them.
+PRINTED_WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
+
 
 def kept_columns(df: DataFrame, added: Iterable[str]) -> list[str]:
-    """The columns of ``df`` that don't clash with the ``added`` ones."""
+    """The columns of ``df``, quoted, that don't clash with the ``added`` ones."""
     taken = {name.lower() for name in added}
-    return [name for name in df.columns if name.lower() not in taken]
+    return [quoted(name) for name in df.columns if name.lower() not in taken]
 
 
 def text_of(column: str) -> Column:
@@ -21,3 +27,19 @@ def text_of(column: str) -> Column:
 
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
+
+
+def printed_words(text: Column) -> Column:
+    """The words of a text that white space separates."""
+    return F.array_remove(F.split(text, WHITE_SPACE), "")
+
+
+def with_unique_key(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Add ``_id``, a number that no two rows share and that puts them in the order of ``key``.
+
+    That is the key itself unless rows repeat or lack it; then rows are numbered by key
+    (NULL first) and text.
+    """
+    if docs.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).isEmpty():
+        return docs.withColumn("_id", F.col(key).cast("long"))
+    return number_in_order(docs, [key, text], 0, "_id")

@@ -90,6 +90,23 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes in order, and the place of each value among them."""
+    places = np.uint64((1 << len(values).bit_length()) - 1)
+    # A sort of plain numbers is much faster than one that returns the order: the places stand in the lowest bits.
+    order = (np.sort(values & ~places | np.arange(len(values), dtype=np.uint64)) & places).astype(np.int64)
+    ordered = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    known = ordered[new]
+    if not (known[1:] > known[:-1]).all():  # two of them differ in their lowest bits only
+        known, numbers = np.unique(values, return_inverse=True)
+        return known, numbers.astype(np.int32)
+    numbers = np.empty(len(values), np.int32)
+    numbers[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return known, numbers
+
+
 class PrefixHash:
     """Polynomial hashes of any stretch of a sequence, each in constant time."""
 
