@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,17 +27,20 @@ from skyledger.llm.suffixes import sort_suffixes
 
 #: Bytes of the substrings whose hashes file a string.
 GRAM = 12
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Text of the documents for each group of pieces.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 3 << 20
 
-PIECES = "bucket int, ids array<long>, starts array<int>, strings array<int>, files array<int>, loops array<boolean>, packed binary"
+#: ``pieces`` are sent, ``texts`` of them with their text. ``packed`` holds the arrays of ``_unpacked`` and the texts, compressed.
+PIECES = "bucket int, pieces int, texts int, bytes int, packed binary"
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All places of the ranges, one range after another."""
     ends = np.cumsum(lengths)
-    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+    places = np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)
+    places += np.repeat((starts - ends + lengths).astype(np.int32), lengths)
+    return places
 
 
 def _first_copies(data: np.ndarray, hashes: arrays.PrefixHash, starts: np.ndarray, lengths: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -59,12 +61,12 @@ def _first_copies(data: np.ndarray, hashes: arrays.PrefixHash, starts: np.ndarra
     return first
 
 
-def _cut(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _cut(data: np.ndarray, hashes: arrays.PrefixHash, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Pieces of all texts: start, number of strings that start in it, the hash they are filed under, and whether that occurs twice in it."""
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, bool)
     starts = np.arange(len(data) - GRAM + 1)
-    grams = lowest = (arrays.mixed(arrays.PrefixHash.of_bytes(data).of(starts, starts + GRAM)) >> np.uint64(32)).astype(np.uint32)
+    grams = lowest = (arrays.mixed(hashes.of(starts, starts + GRAM)) >> np.uint64(32)).astype(np.uint32)
     wanted, span = length - GRAM + 1, 1
     while span < wanted:
         step = min(span, wanted - span)
@@ -93,7 +95,8 @@ def _send(length: int, buckets: int):
         for table in gathered(batches, "_text", SLICE_BYTES):
             keys = table["_id"].to_numpy()
             for part in arrays.slices(table["_text"], SLICE_BYTES * 2):
-                starts, strings, files, loops = _cut(part.data, part.offsets, length)
+                hashes = arrays.PrefixHash.of_bytes(part.data)
+                starts, strings, files, loops = _cut(part.data, hashes, part.offsets, length)
                 if not len(starts):
                     continue
                 rows = np.searchsorted(part.offsets, starts, "right") - 1
@@ -101,38 +104,47 @@ def _send(length: int, buckets: int):
                 sizes = strings + length - 1
                 rank = np.empty(len(starts), np.int64)
                 rank[np.lexsort((places, ids))] = np.arange(len(starts))
-                first = _first_copies(part.data, arrays.PrefixHash.of_bytes(part.data), starts, sizes, rank)
+                first = _first_copies(part.data, hashes, starts, sizes, rank)
                 known = first != np.arange(len(starts))
                 bucket = files % buckets
                 order = np.lexsort((known, bucket))  # a bucket's pieces with text come first
                 full = order[~known[order]]
-                text, ends = part.data[_ranges(starts[full], sizes[full])], np.cumsum(sizes[full])
+                text, ends = part.data[_ranges(starts[full], sizes[full])], np.concatenate([[0], np.cumsum(sizes[full])])
+                signed = np.where(known, -strings, strings)
                 present, each = np.unique(bucket, return_counts=True)
                 cuts = np.concatenate([[0], np.cumsum(each)])
                 full_cuts = np.concatenate([[0], np.cumsum(np.bincount(np.searchsorted(present, bucket[full]), minlength=len(present)))])
-                text_cuts = np.concatenate([[0], ends])[full_cuts]
-                lists = lambda values, at: pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values))
+                packed = []
+                for a, b, c, d in zip(cuts, cuts[1:], full_cuts, full_cuts[1:]):
+                    own, with_text = order[a:b], full[c:d]
+                    columns = (ids[own], places[own].astype(np.int32), signed[own].astype(np.int32), files[with_text], loops[with_text], text[ends[c]:ends[d]])
+                    packed.append(b"".join(x.tobytes() for x in columns))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(present.astype(np.int32)), lists(ids[order], cuts), lists(places[order].astype(np.int32), cuts),
-                    lists(np.where(known, -strings, strings)[order].astype(np.int32), cuts), lists(files[full].view(np.int32), full_cuts),
-                    lists(loops[full], full_cuts), pa.array([codec.compress(text[a:b].tobytes(), asbytes=True) for a, b in zip(text_cuts, text_cuts[1:])], pa.binary())],
-                    ["bucket", "ids", "starts", "strings", "files", "loops", "packed"])
+                    *[pa.array(x, pa.int32()) for x in (present, each, np.diff(full_cuts), list(map(len, packed)))],
+                    pa.array([codec.compress(x, asbytes=True) for x in packed], pa.binary())], ["bucket", "pieces", "texts", "bytes", "packed"])
     return sent
 
 
+def _unpacked(group: pa.Table) -> list[np.ndarray]:
+    """Keys, starts and signed numbers of strings of all pieces; files, loops and text of those sent with text."""
+    codec, found = pa.Codec("zstd"), []
+    for row in group.select(["pieces", "texts", "bytes", "packed"]).to_pylist():
+        data, at, columns = codec.decompress(row["packed"], row["bytes"]), 0, []
+        for kind, count in ((np.int64, row["pieces"]), (np.int32, row["pieces"]), (np.int32, row["pieces"]), (np.uint32, row["texts"]), (np.bool_, row["texts"]), (np.uint8, None)):
+            columns.append(np.frombuffer(data, kind, -1 if count is None else count, at) if at < row["bytes"] else np.zeros(0, kind))
+            at += columns[-1].nbytes
+        found.append(columns)
+    return [np.concatenate(c) for c in zip(*found)]
+
+
 def _repeats(length: int):
     def found(group: pa.Table) -> pa.Table:
-        codec = pa.Codec("zstd")
-        flat = lambda name: group[name].combine_chunks().flatten().to_numpy()
-        ids, places, strings, files = flat("ids"), flat("starts").astype(np.int64), flat("strings").astype(np.int64), flat("files").view(np.uint32)
-        loops = group["loops"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        ids, places, strings, files, loops, data = _unpacked(group)
+        places, strings = places.astype(np.int64), strings.astype(np.int64)
         known = strings < 0
         out = [(ids[known], places[known], places[known] - strings[known] + length - 1)]  # copies within a task
         ids, places, strings = ids[~known], places[~known], strings[~known]
         sizes = strings + length - 1
-        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(group["files"]).to_numpy())])
-        data = np.concatenate([np.frombuffer(codec.decompress(p.as_buffer(), int(sizes[a:b].sum())), np.uint8)
-                               for p, a, b in zip(group["packed"].combine_chunks(), ends, ends[1:])] + [np.zeros(0, np.uint8)])
         starts = np.cumsum(sizes) - sizes
         # A string can only repeat where its file's hash occurs twice.
         _, which, times = np.unique(files, return_inverse=True, return_counts=True)
@@ -149,7 +161,10 @@ def _repeats(length: int):
             _, which, times = np.unique(files[~copy], return_inverse=True, return_counts=True)
             rest = np.flatnonzero(~copy)[(times[which] > 1) | loops[~copy]]
             piece = np.repeat(rest, strings[rest])
-            at = _ranges(starts[rest], strings[rest])
+            at = _ranges(starts[rest], strings[rest]).astype(np.int64)
+            _, number = arrays.numbered(hashes.of(at, at + length))
+            twice = np.bincount(number)[number] > 1  # a string with a hash of its own isn't repeated
+            piece, at = piece[twice], at[twice]
             order, new = sort_suffixes(data, hashes, at, files[piece], length) if len(at) else (at, at == 0)
             # Of equal strings the one that starts first stays. Pieces of one document may overlap, so places decide within it.
             _, document = np.unique(ids, return_inverse=True)
@@ -159,8 +174,9 @@ def _repeats(length: int):
             again = np.zeros(len(at), bool)
             again[order] = time[order] > np.repeat(earliest, np.diff(np.append(begins, len(order))))
             _verify(data, at, order, begins, time, again, length)
-            edges = np.flatnonzero(again & ~((np.diff(piece, prepend=-1) == 0) & np.append(False, again[:-1])))
-            stops = np.flatnonzero(again & ~((np.diff(piece, append=-1) == 0) & np.append(again[1:], False)))
+            joined = again[1:] & again[:-1] & (np.diff(at) == 1) & (np.diff(piece) == 0)
+            edges = np.flatnonzero(again & ~np.append(False, joined)[:len(at)])
+            stops = np.flatnonzero(again & ~np.append(joined, False)[:len(at)])
             place = (places[piece] + at - starts[piece])
             out.append((ids[piece[edges]], place[edges], place[stops] + length))
         columns = [np.concatenate(c) for c in zip(*out)]
@@ -182,7 +198,7 @@ def _verify(data: np.ndarray, at: np.ndarray, order: np.ndarray, begins: np.ndar
     follows = np.zeros(len(checked), bool)
     follows[1:] = (np.diff(a) == 1) & (np.diff(b) == 1)
     good = data[a + length - 1] == data[b + length - 1]
-    for part in np.array_split(np.flatnonzero(~follows), max(1, len(a) // 100_000)):
+    for part in np.array_split(np.flatnonzero(~follows), max(1, len(a) // 20_000)):
         places = np.arange(length)
         good[part] = (data[a[part][:, None] + places] == data[b[part][:, None] + places]).all(axis=1)
     again[checked[~good]] = False
