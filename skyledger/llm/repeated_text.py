@@ -91,7 +91,7 @@ def _cut(data: np.ndarray, hashes: arrays.PrefixHash, offsets: np.ndarray, lengt
 
 def _send(length: int, buckets: int):
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", 3)
+        codec = pa.Codec("zstd", 6)
         for table in gathered(batches, "_text", SLICE_BYTES):
             keys = table["_id"].to_numpy()
             for part in arrays.slices(table["_text"], SLICE_BYTES * 2):
