@@ -93,9 +93,9 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
                         .select(F.split(text, "\n").alias("_lines"), F.explode("asked").alias("x"))
                         .select("x.line", _normal(F.get("_lines", F.col("x.at"))).alias("words")), "line-texts")
     side = lambda name: texts.select(F.col("line").alias(name), F.col("words").alias(f"words_{name}"))
-    longer = F.greatest(F.length("words_a"), F.length("words_b"))
-    limit = F.floor(longer * (1 - least)).cast("int")
-    links = pairs.join(side("a"), "a").join(side("b"), "b").where(F.levenshtein("words_a", "words_b") <= limit).select("a", "b")
+    # With a limit the distance is only worked out near the diagonal, and is -1 beyond it.
+    distance = F.expr(f"levenshtein(words_a, words_b, cast(greatest(length(words_a), length(words_b)) * {1 - least} as int))")
+    links = pairs.join(side("a"), "a").join(side("b"), "b").where(distance >= 0).select("a", "b")
     groups = distinct.join(components(links).withColumnRenamed("id", "_line"), F.col("line") == F.col("_line"), "left").select(
         "line", "first", "n", F.coalesce("component", "line").alias("group"))
     firsts = groups.groupBy("group").agg(F.min("first").alias("stays"), F.sum("n").alias("all")).where(F.col("all") > 1)

@@ -9,7 +9,9 @@ be read without the tokens.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +26,17 @@ from skyledger.llm import text_arrays as arrays
 from skyledger.llm.columns import kept_columns, text_of
 
 
+#: Text encoded at a time; the more, the fewer pieces are encoded again.
+SLICE_BYTES = 8 << 20
+
+
+#: Pieces remembered before a worker starts afresh; it bounds memory only.
+KNOWN_PIECES = 400_000
+
+#: Encoded pieces by tokenizer, kept from task to task of one worker.
+_known: dict[str, dict[str, bytes]] = {}
+
+
 def file_options(row_group_bytes: int = 64 << 20, page_rows: int = 2000) -> dict[str, str]:
     """How the Parquet writer lays out token files."""
     options = {
@@ -32,22 +45,26 @@ def file_options(row_group_bytes: int = 64 << 20, page_rows: int = 2000) -> dict
     return options | {f"parquet.enable.dictionary#{c}": "false" for c in ("doc_id", "start_in_part", "n_tokens")}
 
 
-def encode(tokenizer: Tokenizer, column: pa.Array, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def encode(tokenizer: Tokenizer, column: pa.Array, end: int, known: dict[str, bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Token counts and ids of texts, ``end`` after each, some MB of text at a time.
 
     For tokenizers that never join across white space, as those that drop it: each
-    distinct piece between blanks is encoded once.
+    distinct piece between blanks is encoded once, and remembered in ``known`` for later texts.
     """
     column = column.cast(pa.large_string()).fill_null("")
-    for part in arrays.slices(column):
+    for part in arrays.slices(column, SLICE_BYTES):
         pieces = pc.ascii_split_whitespace(column.slice(part.first, part.last - part.first))
         codes = pieces.flatten().dictionary_encode()
-        known = [e.ids for e in tokenizer.encode_batch(codes.dictionary.to_pylist(), add_special_tokens=False)]
-        known.append([end])
-        lengths = np.fromiter(map(len, known), np.int64, len(known))
-        ids = np.fromiter((i for one in known for i in one), np.int32, lengths.sum())
+        words = codes.dictionary.to_pylist()
+        if len(known) > KNOWN_PIECES:
+            known.clear()
+        new = [w for w in words if w not in known]
+        known.update((w, array("i", e.ids).tobytes()) for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+        packed = [*map(known.__getitem__, words), array("i", [end]).tobytes()]
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        ids = np.frombuffer(b"".join(packed), np.int32)
         offsets = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
-        which = np.insert(codes.indices.to_numpy(), offsets[1:], len(known) - 1)
+        which = np.insert(codes.indices.to_numpy(), offsets[1:], len(words))
         each = lengths[which]
         ends = np.cumsum(each)
         tokens = ids[np.repeat(np.cumsum(lengths)[which] - ends, each) + np.arange(len(which) and ends[-1])]
@@ -69,10 +86,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int, text: str
     rows = docs.select(*kept, text_of(text).alias("_text")).repartitionByRange(key).sortWithinPartitions(key, "_text")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core has a task already
         own, start = Tokenizer.from_str(rules), 0
         for batch in batches:
             first = 0
-            for counts, tokens in encode(own, batch.column("_text"), end):
+            for counts, tokens in encode(own, batch.column("_text"), end, _known.setdefault(rules, {})):
                 ends = np.cumsum(counts)
                 some = batch.slice(first, len(counts))
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(tokens))
