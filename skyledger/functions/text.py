@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign and fraction, such as -12, 899.5, 5. or .5.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,7 +40,7 @@ def whole_number(c: Column | str) -> Column:
     whole = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
     first_fraction = F.regexp_extract(t, r"\.([0-9])", 1)
     magnitude = F.when(whole == "", F.lit("0")).otherwise(whole).try_cast("decimal(38,0)")
-    rounded = magnitude + F.when(first_fraction >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
+    rounded = F.try_add(magnitude, F.when(first_fraction >= F.lit("5"), F.lit(1)).otherwise(F.lit(0)))
     signed = F.when(t.startswith("-"), -rounded).otherwise(rounded)
     return F.when(t.rlike(DECIMAL_TEXT), signed.try_cast("bigint"))
 

@@ -70,7 +70,7 @@ def load_ticket_days(store: BookingStore, requests: DataFrame) -> DataFrame:
     """
     spark = store.spark
     done = {b[len(DAY_LABEL):] for b in store.batches() if b.startswith(DAY_LABEL)}
-    dated = requests.withColumn("batch_day", F.to_date(F.col("received_at")))
+    dated = requests.withColumn("batch_day", F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int")))
     if done:
         dated = dated.filter(~F.col("batch_day").cast("string").isin(sorted(done)))
     head = store.head()

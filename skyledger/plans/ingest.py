@@ -36,6 +36,7 @@ def load_ticket_requests(store: BookingStore, requests: DataFrame, batch: str |
     seat change, both in the same commit. Returns the decisions
     (``request_seq``, ``ticket_id``, ``reject_reason``) and the new commit.
     """
+    store.refuse_repeat(batch)
     base = base or store.head()
     last = store.counter("last_ticket_id", base)
     flights = store.table("flights", base)
@@ -56,6 +57,7 @@ def load_account_signups(store: BookingStore, signups: DataFrame, as_of_year: in
                          batch: str | None = None, base: Commit | None = None,
                          publish: bool = True) -> tuple[DataFrame, Commit]:
     """Validate sign-ups, number the accepted ones and append them to accounts."""
+    store.refuse_repeat(batch)
     base = base or store.head()
     last = store.counter("last_account_id", base)
     decided = store.stage(ops.decide_account_signups(signups, last, as_of_year), "signup_decisions")
@@ -71,6 +73,7 @@ def load_account_signups(store: BookingStore, signups: DataFrame, as_of_year: in
 def load_premium_enrollments(store: BookingStore, enrollments: DataFrame, batch: str | None = None,
                              base: Commit | None = None, publish: bool = True) -> tuple[DataFrame, Commit]:
     """Validate enrollments and append the accepted ones to premium_accounts."""
+    store.refuse_repeat(batch)
     base = base or store.head()
     decided = store.stage(ops.decide_premium_enrollments(
         enrollments, store.table("premium_accounts", base), store.table("accounts", base)), "enroll_decisions")

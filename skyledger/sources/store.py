@@ -26,6 +26,7 @@ then serves as version 0 without being copied.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -54,6 +55,11 @@ class Commit:
     pending: bool = False
 
 
+def _plain(path: str) -> str:
+    """A path without its scheme and trailing slash, to compare folders."""
+    return re.sub("^[a-z0-9]+:/+", "/", path).rstrip("/")
+
+
 class BookingStore:
     def __init__(self, spark: SparkSession, location: str, seed: str | None = None):
         self.spark = spark
@@ -89,6 +95,11 @@ class BookingStore:
             return Commit(**json.loads(row[0]))
         return None
 
+    def refuse_repeat(self, batch: str | None) -> None:
+        """Raise if ``batch`` is loaded already, before anything is written."""
+        if batch and self.find_batch(batch):
+            raise ValueError(f"batch {batch} is loaded already")
+
     def table(self, name: str, commit: Commit | None = None) -> DataFrame:
         commit = commit or self.head()
         df = self.spark.read.schema(schemas.STORED[name]).parquet(*commit.tables[name])
@@ -122,7 +133,7 @@ class BookingStore:
 
     def _refuse_own_inputs(self, df: DataFrame, target: str) -> None:
         for path in df.inputFiles():
-            if path.split("://")[-1].startswith(target.split("://")[-1]):
+            if f"{_plain(path)}/".startswith(f"{_plain(target)}/"):
                 raise ValueError(f"refusing to write {target}: it is read by the data being written")
 
     def write(self, df: DataFrame, kind: str, name: str, write_id: str) -> str:
@@ -196,12 +207,23 @@ class BookingStore:
         new = Commit(base.version + 1, tables, merged, batch, held, deltas, pending=True)
         return self.publish(new) if publish else new
 
+    def _record_path(self, version: int) -> str:
+        """A new folder for a commit's record: what a stopped run left behind never blocks it.
+
+        Raises if another run has committed this version meanwhile.
+        """
+        records = self._records()
+        if records is not None and not records.where(F.col("version") >= version).isEmpty():
+            raise RuntimeError(f"{self.location} already has version {version}")
+        return f"{self.location}/_commits/{version:012d}-{uuid.uuid4().hex}"
+
     def publish(self, commit: Commit, batch: str | None = None) -> Commit:
         """Make a commit visible by writing its record; readers switch to it at once."""
         done = Commit(**{**commit.__dict__, "pending": False, "batch": batch or commit.batch})
+        path = self._record_path(done.version)
         (self.spark.range(1).select(F.lit(done.version).alias("version"),
                                     F.lit(json.dumps(done.__dict__)).alias("record"))
-         .write.mode("errorifexists").json(f"{self.location}/_commits/{done.version:012d}"))
+         .write.mode("errorifexists").json(path))
         return done
 
     def publish_series(self, commits: list[Commit]) -> Commit | None:
@@ -211,7 +233,7 @@ class BookingStore:
         done = [Commit(**{**c.__dict__, "pending": False}) for c in commits]
         rows = [(c.version, json.dumps(c.__dict__)) for c in done]
         (self.spark.createDataFrame(rows, "version long, record string").coalesce(1)
-         .write.mode("errorifexists").json(f"{self.location}/_commits/{done[0].version:012d}"))
+         .write.mode("errorifexists").json(self._record_path(done[0].version)))
         return done[-1]
 
     def compact(self) -> Commit:

@@ -6,7 +6,6 @@ Reads always apply the declared schema from :mod:`skyledger.schemas`.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,17 +29,12 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder for the files one job writes.
 
-    It lies in the shared folder the cluster names in ``spark.checkpoint.dir``.
-    Only a local-mode session without that setting gets a folder on this
-    machine, which is then also set as its checkpoint folder.
+    It lies in the shared folder that the session names in ``spark.checkpoint.dir``,
+    or else in its warehouse.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="skyledger-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir()
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 

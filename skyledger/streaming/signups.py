@@ -45,14 +45,14 @@ class SignupStream:
         sinks.write_batch(decided.filter(F.col("reject_reason").isNotNull())
                           .select("signup_seq", "received_at", "reject_reason"), loc, "rejected", batch_id)
 
-    def run(self, landing: str, glob: str | None = None, files_per_batch: int | None = None,
-            watermark: str = "2 days") -> None:
+    def run(self, landing: str, glob: str | None = None, files_per_batch: int | None = None) -> None:
+        """Decide all sign-ups that have landed, in whatever order, and stop."""
         reader = self.spark.readStream.schema(schemas.ACCOUNT_SIGNUPS)
         if glob:
             reader = reader.option("pathGlobFilter", glob)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        fresh = (reader.parquet(landing).withWatermark("received_at", watermark)
+        fresh = (reader.parquet(landing)
                  .dropDuplicates(["signup_seq", "received_at"]))
         decided = checks.validate_account_signups(fresh, self.as_of_year)
         query = (decided.writeStream.foreachBatch(self._write)
