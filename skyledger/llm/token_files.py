@@ -26,15 +26,61 @@ from skyledger.llm import text_arrays as arrays
 from skyledger.llm.columns import kept_columns, text_of
 
 
-#: Text encoded at a time; the more, the fewer pieces are encoded again.
+#: Text encoded at a time.
 SLICE_BYTES = 8 << 20
 
-
 #: Pieces remembered before a worker starts afresh; it bounds memory only.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 300_000
+
+MARKS = ".,;:!?"
+
+
+class Encoder:
+    """Encodes pieces of text that hold no white space, and remembers them as packed 32-bit ids.
+
+    Many tokenizers lower-case a word and encode it and the marks behind it each by
+    itself. For those, a word of plain letters goes straight to the tokenizer's model,
+    and is remembered once for all its capitals and marks.
+    """
 
-#: Encoded pieces by tokenizer, kept from task to task of one worker.
-_known: dict[str, dict[str, bytes]] = {}
+    def __init__(self, rules: str):
+        self.tokenizer = Tokenizer.from_str(rules)
+        self.model = self.tokenizer.model
+        self.known: dict[str, bytes] = {}
+        self.words_apart = all(self._whole([word + marks]) == [self._plain(word.lower()) + self._plain(marks)]
+                               for word, marks in [("Word", ","), ("ENTIRELY", "?!"), ("s", "..."), ("Xqzvk", ":")])
+
+    def _whole(self, pieces: list[str]) -> list[bytes]:
+        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _plain(self, word: str) -> bytes:
+        return array("i", [token.id for token in self.model.tokenize(word)]).tobytes()
+
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
+        known, parts, new = self.known, [], {}
+        for piece in pieces:
+            word = piece
+            # Behind other characters than these, a mark may belong to a longer run.
+            if self.words_apart and piece[-1:] in MARKS and (bare := piece.rstrip(MARKS))[-1:].isalnum() and bare[-1].isascii():
+                word = bare
+            marks = piece[len(word):]
+            if self.words_apart and word.isascii() and word.isalpha():
+                word = word.lower()
+                if word not in known:
+                    known[word] = self._plain(word)
+            elif word not in known:
+                new[word] = None
+            if marks and marks not in known:
+                known[marks] = self._plain(marks)
+            parts.append((word, marks))
+        known.update(zip(new, self._whole(list(new))))
+        return [known[word] + known[marks] if marks else known[word] for word, marks in parts]
+
+
+#: Encoders by their tokenizer's rules, kept from task to task of one worker.
+_encoders: dict[str, Encoder] = {}
 
 
 def file_options(row_group_bytes: int = 64 << 20, page_rows: int = 2000) -> dict[str, str]:
@@ -45,30 +91,28 @@ def file_options(row_group_bytes: int = 64 << 20, page_rows: int = 2000) -> dict
     return options | {f"parquet.enable.dictionary#{c}": "false" for c in ("doc_id", "start_in_part", "n_tokens")}
 
 
-def encode(tokenizer: Tokenizer, column: pa.Array, end: int, known: dict[str, bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def encode(encoder: Encoder, column: pa.Array, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Token counts and ids of texts, ``end`` after each, some MB of text at a time.
 
     For tokenizers that never join across white space, as those that drop it: each
-    distinct piece between blanks is encoded once, and remembered in ``known`` for later texts.
+    distinct piece between blanks is encoded once.
     """
     column = column.cast(pa.large_string()).fill_null("")
     for part in arrays.slices(column, SLICE_BYTES):
         pieces = pc.ascii_split_whitespace(column.slice(part.first, part.last - part.first))
         codes = pieces.flatten().dictionary_encode()
         words = codes.dictionary.to_pylist()
-        if len(known) > KNOWN_PIECES:
-            known.clear()
-        new = [w for w in words if w not in known]
-        known.update((w, array("i", e.ids).tobytes()) for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)))
-        packed = [*map(known.__getitem__, words), array("i", [end]).tobytes()]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        packed = [*encoder.encode(words), array("i", [end]).tobytes()]
+        lengths = np.fromiter(map(len, packed), np.int32, len(packed)) // 4
         ids = np.frombuffer(b"".join(packed), np.int32)
         offsets = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
         which = np.insert(codes.indices.to_numpy(), offsets[1:], len(words))
         each = lengths[which]
-        ends = np.cumsum(each)
-        tokens = ids[np.repeat(np.cumsum(lengths)[which] - ends, each) + np.arange(len(which) and ends[-1])]
-        yield np.diff(ends[offsets[1:] + np.arange(len(offsets) - 1)], prepend=0), tokens
+        ends = np.cumsum(each, dtype=np.int32)
+        places = np.repeat(np.cumsum(lengths, dtype=np.int32)[which] - ends, each)
+        places += np.arange(len(places), dtype=np.int32)
+        tokens = ids[places]
+        yield np.diff(ends[offsets[1:] + np.arange(len(offsets) - 1)], prepend=0).astype(np.int64), tokens
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int, text: str = "text", key: str = "doc_id") -> None:
@@ -87,10 +131,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int, text: str
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core has a task already
-        own, start = Tokenizer.from_str(rules), 0
+        if rules not in _encoders:
+            _encoders[rules] = Encoder(rules)
+        start = 0
         for batch in batches:
             first = 0
-            for counts, tokens in encode(own, batch.column("_text"), end, _known.setdefault(rules, {})):
+            for counts, tokens in encode(_encoders[rules], batch.column("_text"), end):
                 ends = np.cumsum(counts)
                 some = batch.slice(first, len(counts))
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(tokens))
