@@ -121,7 +121,9 @@ def check_parent_keys(requests: DataFrame, accounts: DataFrame, flights: DataFra
 def ticket_request_reason(flagged: DataFrame) -> Column:
     """First broken rule of a conformed request joined by :func:`with_parent_flags`."""
     return first_reason(
-        (F.col("reject_reason").isNotNull(), "_keep"),
+        # A cabin over the length limit is not a name of a cabin; only passenger names are too long here.
+        ((F.col("reject_reason") == BAD_TYPE) | over_length(F.col("passenger_first"), MAX_TEXT)
+         | over_length(F.col("passenger_last"), MAX_TEXT), "_keep"),
         (missing_ticket_fields(flagged), NOT_NULL),
         (bad_cabin(F.col("cabin")), CABIN),
         (missing_parent(F.col("account_id"), F.col("flight_id")), MISSING_PARENT),

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import checks as ops
-from skyledger.plans import parameters
-from skyledger.plans.sql_text import blank, unread, whole_number
+from skyledger.plans.sql_text import AS_OF_YEAR, blank, unread, whole_number
 from skyledger.sources import read_table, read_tables
 
 
@@ -76,10 +75,9 @@ def check_cabins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_minimum_age(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
-    """underage for sign-ups under 18 in ``as_of_year`` (default: the feed's receipt year)."""
+    """underage for sign-ups under 18 in ``as_of_year`` (default: the current year)."""
     signups = read_table(spark, root, "account_signups")
-    year = parameters.feed_year(signups) if as_of_year is None else as_of_year
-    return ops.check_minimum_age(ops.dedupe(signups, "signup_seq"), year).select("signup_seq", "reject_reason")
+    return ops.check_minimum_age(ops.dedupe(signups, "signup_seq"), as_of_year).select("signup_seq", "reject_reason")
 
 
 # Reference SQL (DuckDB) for the jobs above.
@@ -164,7 +162,7 @@ FROM {_REQ}
 
 CHECK_MINIMUM_AGE_SQL = f"""
 SELECT signup_seq,
-       CASE WHEN (SELECT max(year(received_at)) FROM account_signups) - {whole_number(blank('birth_year'))} < 18
+       CASE WHEN {AS_OF_YEAR} - {whole_number(blank('birth_year'))} < 18
             THEN 'underage' END AS reject_reason
 FROM {_SIGNUPS}
 """

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators import ingest as decide
-from skyledger.plans import parameters
 from skyledger.plans.ingest import load_account_signups, load_premium_enrollments, load_ticket_requests, open_store
 from skyledger.plans.upkeep import load_reference_files
 from skyledger.sources import read_table
@@ -40,10 +39,9 @@ def load_all_feeds(store: BookingStore, root: str, as_of_year: int | None = None
     if batch is not None and batch in store.batches():
         return store.find_batch(batch)
     signups = read_table(spark, root, "account_signups")
-    year = parameters.feed_year(signups) if as_of_year is None else as_of_year
     _, c = load_reference_files(store, read_table(spark, root, "airports"), read_table(spark, root, "airlines"),
                                 read_table(spark, root, "flights"), publish=False)
-    _, c = load_account_signups(store, signups, year, base=c, publish=False)
+    _, c = load_account_signups(store, signups, as_of_year, base=c, publish=False)
     _, c = load_premium_enrollments(store, read_table(spark, root, "premium_enrollments"), base=c, publish=False)
     _, c = load_ticket_requests(store, read_table(spark, root, "ticket_requests"), base=c, publish=False)
     return store.publish(c, batch=batch)

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import checks
 from skyledger.operators import ingest as ops
 from skyledger.operators import inventory, keys
-from skyledger.plans import parameters
-from skyledger.plans.sql_text import blank, unread, whole_number
+from skyledger.plans.sql_text import AS_OF_YEAR, blank, unread, whole_number
 from skyledger.sources import read_table, read_tables, scratch_folder
 from skyledger.sources.store import BookingStore, Commit
 
@@ -96,10 +95,9 @@ def ingest_ticket_requests(spark: SparkSession, root: str, store_location: str |
 
 def ingest_account_signups(spark: SparkSession, root: str, as_of_year: int | None = None,
                            store_location: str | None = None) -> DataFrame:
-    """Load the sign-up feed; the age rule uses ``as_of_year`` (default: the feed's receipt year)."""
+    """Load the sign-up feed; the age rule uses ``as_of_year`` (default: the current year)."""
     signups = read_table(spark, root, "account_signups")
-    year = parameters.feed_year(signups) if as_of_year is None else as_of_year
-    decided, _ = load_account_signups(open_store(spark, root, store_location), signups, year)
+    decided, _ = load_account_signups(open_store(spark, root, store_location), signups, as_of_year)
     return decided.select("signup_seq", "account_id", "reject_reason")
 
 
@@ -129,11 +127,14 @@ def admit_bookings(spark: SparkSession, root: str) -> DataFrame:
     return inventory.admit_bookings(*read_tables(spark, root, "ticket_requests", "flights"))
 
 
-def decrement_seats(spark: SparkSession, root: str) -> DataFrame:
-    """Flights after taking one seat per admitted request."""
-    req, flights = read_tables(spark, root, "ticket_requests", "flights")
-    admitted = inventory.admit_bookings(req, flights).filter("admitted")
-    return inventory.decrement_seats(flights, admitted)
+def decrement_seats(spark: SparkSession, root: str, store_location: str | None = None) -> DataFrame:
+    """Take one seat per admitted request and store the updated flights; returns them."""
+    store = open_store(spark, root, store_location)
+    base = store.head()
+    flights = store.table("flights", base)
+    admitted = inventory.admit_bookings(read_table(spark, root, "ticket_requests"), flights).filter("admitted")
+    commit = store.commit(replace={"flights": inventory.decrement_seats(flights, admitted)}, base=base)
+    return store.table("flights", commit)
 
 
 def seat_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -148,12 +149,11 @@ def reject_summary(spark: SparkSession, root: str, as_of_year: int | None = None
     req, signups, enr, flights, accounts, prem = read_tables(
         spark, root, "ticket_requests", "account_signups", "premium_enrollments", "flights", "accounts",
         "premium_accounts")
-    year = parameters.feed_year(signups) if as_of_year is None else as_of_year
     # Outcomes do not depend on the ids a load would issue, so nothing is numbered here.
     parts = [
         ops.judge_ticket_requests(checks.dedupe(req, "request_seq"), flights, accounts)
         .select(F.lit("ticket_requests").alias("feed"), "reject_reason"),
-        checks.validate_account_signups(checks.dedupe(signups, "signup_seq"), year)
+        checks.validate_account_signups(checks.dedupe(signups, "signup_seq"), as_of_year)
         .select(F.lit("account_signups").alias("feed"), "reject_reason"),
         ops.decide_premium_enrollments(enr, prem, accounts)
         .select(F.lit("premium_enrollments").alias("feed"), "reject_reason"),
@@ -163,7 +163,7 @@ def reject_summary(spark: SparkSession, root: str, as_of_year: int | None = None
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Reference SQL (DuckDB) for the jobs above, with the age rule as of AS_OF_YEAR.
 _REQ = "(SELECT DISTINCT ON (request_seq) * FROM ticket_requests)"
 _FLIGHTS = "(SELECT DISTINCT ON (flight_id) * FROM flights)"
 
@@ -175,7 +175,7 @@ WITH n AS (
 v AS (
   SELECT request_seq, new_id, received_at, flight_id,
     CASE WHEN {unread('price')} OR {unread('seat_no')} THEN 'bad_type'
-         WHEN length({blank('cabin')}) > 255 OR length({blank('passenger_first')}) > 255
+         WHEN length({blank('passenger_first')}) > 255
            OR length({blank('passenger_last')}) > 255 THEN 'too_long'
          WHEN {blank('price')} IS NULL OR {blank('cabin')} IS NULL OR {blank('seat_no')} IS NULL
            OR flight_id IS NULL THEN 'not_null'
@@ -202,7 +202,7 @@ _SIGNUP_REASON = f"""
          WHEN length({blank('first_name')}) > 255 OR length({blank('last_name')}) > 255 THEN 'too_long'
          WHEN {blank('first_name')} IS NULL OR {blank('last_name')} IS NULL
            OR {whole_number(blank('birth_year'))} IS NULL THEN 'not_null'
-         WHEN (SELECT max(year(received_at)) FROM account_signups) - {whole_number(blank('birth_year'))} < 18
+         WHEN {AS_OF_YEAR} - {whole_number(blank('birth_year'))} < 18
            THEN 'underage'
     END"""
 

@@ -35,12 +35,6 @@ def busiest_airline_name(flights: DataFrame, airlines: DataFrame) -> str | None:
     return _top(named, "airline_name")
 
 
-def feed_year(feed: DataFrame) -> int | None:
-    """Calendar year of the latest receipt in a feed, for age rules of that batch."""
-    row = feed.agg(F.max(F.year("received_at"))).first()
-    return None if row is None else row[0]
-
-
 # DuckDB twins of the choices above, for the reference SQL.
 BUSIEST_DEPARTURE_SQL = (
     "(SELECT departure_code FROM (SELECT DISTINCT ON (flight_id) * FROM flights) "

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+#: The year that the reference SQL's age rule looks from.
+AS_OF_YEAR = 2024
+
 
 def blank(expr: str) -> str:
     """Empty text counts as NULL."""

@@ -23,7 +23,7 @@ REJECTED = "signup_seq long, received_at timestamp, reject_reason string"
 
 
 class SignupStream:
-    def __init__(self, spark: SparkSession, location: str, accounts: DataFrame, as_of_year: int):
+    def __init__(self, spark: SparkSession, location: str, accounts: DataFrame, as_of_year: int | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
         self.accounts = accounts
