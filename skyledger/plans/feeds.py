@@ -58,8 +58,10 @@ def load_booking_store_from_feeds(spark: SparkSession, root: str, as_of_year: in
 def load_ticket_days(store: BookingStore, requests: DataFrame) -> DataFrame:
     """Ingest ticket requests in daily batches by UTC receipt day, one commit per day.
 
-    Days already committed are skipped, so a stopped run resumes at the first
-    day not committed and no day is loaded twice. The remaining days are
+    Requests decided by committed runs are skipped, so a stopped run resumes at
+    the first day not committed and none is loaded twice. Requests that arrive
+    after their day was committed are loaded as a further part of that day. The
+    result holds every request ever decided. The remaining requests are
     decided in one pass against the state left by the committed ones: since
     requests are decided in order of receipt, that equals deciding them day
     after day. Each day's commit record adds that day's tickets, seat changes
@@ -69,14 +71,16 @@ def load_ticket_days(store: BookingStore, requests: DataFrame) -> DataFrame:
     spark = store.spark
     done = {b[len(DAY_LABEL):] for b in store.batches() if b.startswith(DAY_LABEL)}
     dated = requests.withColumn("batch_day", F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int")))
-    if done:
-        dated = dated.filter(~F.col("batch_day").cast("string").isin(sorted(done)))
+    earlier = store.decisions()
+    if earlier is not None:
+        known = earlier.select(F.col("request_seq").alias("_known"))
+        dated = dated.join(known, F.col("request_seq").eqNullSafe(F.col("_known")), "left_anti")
     head = store.head()
     last = store.counter("last_ticket_id", head)
-    decided = store.stage(
-        decide.decide_ticket_requests(dated, store.table("flights", head), store.table("accounts", head), last),
-        "daily_decisions")
-    base = f"{store.location}/daily/{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
+    base = f"{store.location}/daily/{run}"
+    decide.decide_ticket_requests(dated, store.table("flights", head), store.table("accounts", head), last).write.parquet(base + "/decisions")
+    decided = spark.read.parquet(base + "/decisions")
     # Range-partitioning on the day first keeps each day in one or a few tasks,
     # so the day folders hold few files however many tasks there are.
     by_day = decided.repartitionByRange("batch_day", "request_seq")
@@ -101,10 +105,11 @@ def load_ticket_days(store: BookingStore, requests: DataFrame) -> DataFrame:
             deltas.append(f"{base}/seat_deltas/batch_day={d}")
         held = {"ticket_requests": [f"{base}/quarantine"]} if day["any_rejected"] else {}
         counters = {**commit.counters, "last_ticket_id": int(day["last_id"])}
-        commit = Commit(commit.version + 1, tables, counters, DAY_LABEL + d, held, deltas)
+        label = DAY_LABEL + d + (f"+{run}" if d in done else "")
+        commit = Commit(commit.version + 1, tables, counters, label, held, deltas, decisions=base + "/decisions")
         series.append(commit)
     store.publish_series(series)
-    return decided
+    return decided if earlier is None else decided.unionByName(earlier)
 
 
 def daily_ticket_loads(spark: SparkSession, root: str, store_location: str | None = None) -> DataFrame:

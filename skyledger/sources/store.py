@@ -53,6 +53,8 @@ class Commit:
     quarantine: dict[str, list[str]] = field(default_factory=dict)
     seat_deltas: list[str] = field(default_factory=list)
     pending: bool = False
+    #: Folder with what the run of this commit decided on each request, if later runs need it.
+    decisions: str | None = None
 
 
 def _plain(path: str) -> str:
@@ -243,6 +245,14 @@ class BookingStore:
             return head
         return self.commit(replace={"flights": self.table("flights", head)}, base=head, batch="compact")
 
+    def decisions(self) -> DataFrame | None:
+        """What all committed runs that keep their decisions decided, one row for each request."""
+        records = self._records()
+        if records is None:
+            return None
+        runs = records.select(F.get_json_object("record", "$.decisions").alias("d")).filter("d IS NOT NULL").distinct().collect()
+        return self.spark.read.parquet(*[r["d"] for r in runs]) if runs else None
+
     def batches(self) -> set[str]:
         """Labels of all committed batches (read once from the commit log)."""
         records = self._records()

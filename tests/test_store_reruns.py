@@ -5,6 +5,7 @@ import os
 import pytest
 
 from skyledger.plans import ingest
+from skyledger.plans.feeds import load_ticket_days
 from skyledger.sources import read_table, scratch_folder
 from skyledger.sources.store import BookingStore
 
@@ -35,3 +36,18 @@ def test_a_sibling_folder_is_no_input(spark, sf001):
     BookingStore(spark, folder)._refuse_own_inputs(spark.read.parquet(folder + "2/airports"), folder)
     with pytest.raises(ValueError):
         BookingStore(spark, folder)._refuse_own_inputs(spark.read.parquet(folder + "2/airports"), folder + "2")
+
+
+def test_requests_late_for_a_loaded_day_are_decided(spark, sf001, store):
+    requests = read_table(spark, sf001, "ticket_requests")
+    load_ticket_days(store, requests.where("request_seq % 2 = 0"))
+    seqs = lambda df: sorted(r[0] for r in df.select("request_seq").collect())
+    every = seqs(requests.select("request_seq").distinct())
+    before = store.table("tickets").count()
+    decided = load_ticket_days(store, requests)
+    assert seqs(decided) == every
+    assert decided.select("ticket_id").distinct().count() == len(every)
+    after = store.table("tickets").count()
+    assert after > before
+    assert seqs(load_ticket_days(store, requests)) == every
+    assert store.table("tickets").count() == after
