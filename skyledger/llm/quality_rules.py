@@ -4,9 +4,10 @@ Each rule measures one fault of a text as a share from 0 to 1 and rejects a
 document above a cutoff. The cutoffs are learnt from labelled documents, for
 every stratum (such as a language) by itself: going from lenient to strict, a
 cutoff is taken as long as an exact binomial test shows that it rejects fewer
-good documents than allowed. The tests of all rules and strata share one error
-probability (Bonferroni), and the walk from lenient to strict stops at the
-first cutoff that fails, which needs no further correction.
+good documents than allowed. A stratum with too few labels to show that of any
+cutoff is tested on the labels of all strata. The tests of all rules and strata
+share one error probability (Bonferroni), and the walk from lenient to strict
+stops at the first cutoff that fails, which needs no further correction.
 
 All of it runs as DataFrame expressions. The text is read once.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from skyledger.llm.columns import PRINTED_WORD, WHITE_SPACE, kept_columns, printed_words, text_of
+from skyledger.sources.tables import materialize
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -118,39 +120,54 @@ def binomial_tail(hits: Column, trials: Column, rate: float) -> Column:
     return F.exp(F.aggregate(steps, F.struct(first.alias("term"), first.alias("total")), add, lambda a: a["total"]))
 
 
+def _rejected(holdout: DataFrame, *by: str) -> DataFrame:
+    """Good documents (``good``) and those among them that each step's cutoff rejects (``rejected``), by rule and ``by``."""
+    sizes = holdout.groupBy(*by, "rule", "step").agg(F.sum("n").alias("n")).groupBy(*by, "rule").agg(
+        F.sum("n").alias("good"), F.map_from_entries(F.collect_list(F.struct("step", "n"))).alias("at"))
+    tried = sizes.select(*by, "rule", "good", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(STEPS)), lambda s: F.coalesce(F.element_at("at", s), F.lit(0)))).alias("step", "n"))
+    return tried.select(*by, "rule", "good", "step", F.sum("n").over(W.partitionBy(*by, "rule").orderBy("step")).alias("rejected"))
+
+
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str, key: str = "doc_id",
-                   lost: float = 0.005, error: float = 0.05) -> DataFrame:
+                   lost: float = 0.02, error: float = 0.05) -> DataFrame:
     """The strictest safe cutoff of every rule, one row for each stratum.
 
     ``labels`` has ``key`` and ``quality`` (1: good). With probability 1 - ``error``,
-    no stratum loses more than the share ``lost`` of its good documents to all rules
-    together. A rule without enough labelled documents gets the cutoff 1, which
-    rejects nothing. Of several labels for one document the lowest counts; labels
-    without a key or quality are left out.
+    no stratum with enough labels loses more than the share ``lost`` of its good
+    documents to all rules together. A stratum has enough if they could prove that of a
+    cutoff that rejects none of them: about 1,500 good ones for four strata. For the
+    others the promise holds over all strata together, and a cutoff must not reject more
+    than the allowed share of the stratum's own labelled ones. If all labels together are
+    too few, the cutoff is 1, which rejects nothing. Of several labels for one document
+    the lowest counts; labels without a key or quality are left out.
     """
     good = (labels.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("quality").alias("quality"))
             .where(F.col("quality") == 1).select(F.col(key).alias("_key")))
     strata = measured.groupBy(F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum")).agg(F.lit(1).alias("one"))
-    # A document of step s has a share above the cutoffs 1 - i / STEPS for i from s on.
-    step = lambda rule: F.greatest(F.lit(0), F.floor((1 - F.col(rule)) * STEPS) + 1).cast("int")
-    holdout = (measured.join(good, measured[key] == good["_key"], "left_semi")
-               .select(F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
-                       F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), step(r).alias("step")) for r in RULES])).alias("x"))
-               .groupBy("stratum", "x.rule", "x.step").agg(F.count("*").alias("n")))
-    sizes = holdout.groupBy("stratum", "rule").agg(
-        F.sum("n").alias("good"), F.map_from_entries(F.collect_list(F.struct("step", "n"))).alias("at"))
-    tried = sizes.select("stratum", "rule", "good", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(STEPS)), lambda s: F.coalesce(F.element_at("at", s), F.lit(0)))).alias("step", "n"))
-    walk = W.partitionBy("stratum", "rule").orderBy("step")
+    # A document of step s has a share above the cutoffs (STEPS - i) / STEPS for i from s on.
+    step = lambda rule: (STEPS + 1 - F.ceil(F.col(rule) * STEPS)).cast("int")
+    holdout = materialize(
+        measured.join(good, measured[key] == good["_key"], "left_semi")
+        .select(F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
+                F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), step(r).alias("step")) for r in RULES])).alias("x"))
+        .groupBy("stratum", "x.rule", "x.step").agg(F.count("*").alias("n")), "label-counts")
     rate = lost / len(RULES)
     n_strata = F.broadcast(strata.agg(F.count("*").alias("n_strata")))  # one row
-    judged = (tried.withColumn("rejected", F.sum("n").over(walk)).join(n_strata, F.lit(True))
-              .withColumn("safe", (F.col("rejected") < F.col("good") * rate)
-                          & (F.when(F.col("rejected") < F.col("good") * rate, binomial_tail(F.col("rejected"), F.col("good"), rate))
-                             <= error / (len(RULES) * F.col("n_strata"))))
-              .withColumn("safe", F.min(F.coalesce("safe", F.lit(False))).over(walk)))
+    risk = error / (len(RULES) * (F.col("n_strata") + 1))  # one more for all strata together
+
+    def safe(rejected: str, good: str) -> Column:
+        few = F.col(rejected) < F.col(good) * rate
+        return F.coalesce(few & (F.when(few, binomial_tail(F.col(rejected), F.col(good), rate)) <= risk), F.lit(False))
+
+    everywhere = F.broadcast(_rejected(holdout).select("rule", "step", F.col("good").alias("all_good"), F.col("rejected").alias("all_rejected")))
+    enough = F.coalesce(F.col("good") * math.log1p(-rate) <= F.log(risk), F.lit(False))
+    own_allow = F.coalesce(F.col("rejected") <= F.col("good") * rate, F.lit(True))
+    judged = (strata.join(everywhere, F.lit(True)).join(_rejected(holdout, "stratum"), ["stratum", "rule", "step"], "left").join(n_strata, F.lit(True))
+              .withColumn("safe", F.when(enough, safe("rejected", "good")).otherwise(own_allow & safe("all_rejected", "all_good")))
+              .withColumn("safe", F.min("safe").over(W.partitionBy("stratum", "rule").orderBy("step"))))
     found = (judged.where("safe").groupBy("stratum").pivot("rule", RULES).agg(F.max("step")))
-    cutoff = lambda rule: (1 - F.coalesce(F.col(rule), F.lit(0)) / STEPS).alias(f"max_{rule}")
+    cutoff = lambda rule: ((STEPS - F.coalesce(F.col(rule), F.lit(0))) / STEPS).alias(f"max_{rule}")
     return strata.join(found, "stratum", "left").select("stratum", *[cutoff(r) for r in RULES])
 
 

@@ -87,6 +87,18 @@ def test_quality_measures(docs):
     assert all(r[1:] == brute(r[0]) for r in got)
 
 
+def test_learnt_cutoffs_reject_symbol_junk_and_keep_good_texts(spark):
+    # Made up for the test: plain texts, all labelled good, and the same kind of text with symbols strewn in.
+    plain = lambda i: " ".join(f"word{i * 7 + k}" for k in range(60))
+    rows = [(i, plain(i), "de" if i % 20 == 0 else "en") for i in range(2000)]
+    rows += [(2000 + i, plain(i).replace(" ", " #$%&| "), lang) for i, lang in enumerate(["de", "en", "fr", None])]
+    measured = quality_rules.measure(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    cutoffs = quality_rules.choose_cutoffs(measured, spark.range(2000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality")), "lang")
+    judged = quality_rules.judge(measured, cutoffs, "lang").where("not base_failed").collect()
+    assert len(judged) == len(rows)
+    assert all(r.kept == (r.doc_id < 2000) and r.failed_rule == (None if r.kept else "symbols") for r in judged)
+
+
 def test_binomial_tail(spark):
     p = spark.range(1).select(quality_rules.binomial_tail(F.lit(2).cast("long"), F.lit(100).cast("long"), 0.05)).first()[0]
     assert p == pytest.approx(0.1182630, abs=1e-6)
