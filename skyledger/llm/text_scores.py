@@ -1,7 +1,7 @@
 """Score texts with a byte model by partial matching, and with word frequencies.
 
-The byte model is a trie of contexts of up to three bytes, kept as a table with one
-row for each four-byte string of the corpus. A symbol that hasn't followed the longest
+The byte model is a trie of contexts of up to five bytes, about a word, kept as a table
+with one row for each six-byte string of the corpus. A symbol that hasn't followed the longest
 context escapes to the next shorter one, where symbols that did follow the longer one
 are excluded. The trie and the word counts grow with the corpus and are never held by
 one task: documents are dealt into slices, each slice lists the strings and words that
@@ -21,7 +21,8 @@ from skyledger.llm.columns import kept_columns, text_of
 from skyledger.sources.tables import materialize
 
 SLICE_BYTES = 16 << 20
-ORDER = 3
+#: Longest context in bytes. A string of one byte more must fit the 63 bits below ``END_WORD``.
+ORDER = 5
 
 #: Bytes that UTF-8 never uses stand for what comes before a text and for its end.
 BEFORE, END = 0xFE, 0xFF
@@ -32,16 +33,16 @@ END_WORD = np.uint64(1) << np.uint64(63)
 
 
 def _strings(piece: arrays.Slice) -> tuple[np.ndarray, np.ndarray]:
-    """Row and four-byte string of every byte and of every text's end."""
+    """Row and string of ``ORDER`` + 1 bytes of every byte and of every text's end."""
     count = piece.last - piece.first
     lengths = np.diff(piece.offsets)
     rows = np.repeat(np.arange(count), lengths + ORDER + 1)
-    data = np.full(len(piece.data) + count * (ORDER + 1), BEFORE, np.uint32)
+    data = np.full(len(piece.data) + count * (ORDER + 1), BEFORE, np.uint64)
     data[np.arange(len(piece.data)) + np.repeat(np.arange(count), lengths) * (ORDER + 1) + ORDER] = piece.data
     data[np.cumsum(lengths + ORDER + 1) - 1] = END
     found = data[ORDER:].copy()
     for i in range(1, ORDER + 1):
-        found |= data[ORDER - i:-i] << np.uint32(8 * i)
+        found |= data[ORDER - i:-i] << np.uint64(8 * i)
     own = rows[ORDER:] == rows[:-ORDER]
     return rows[ORDER:][own], found[own]
 
@@ -80,7 +81,7 @@ def _scored(names: list[str], docs: pa.Table, values: pa.Table) -> pa.Table:
     order = np.argsort(keys)
     keys, known = keys[order], values["value"].to_numpy()[order]
     words_from = np.searchsorted(keys, END_WORD)
-    strings = keys[:words_from].astype(np.uint32)
+    strings = keys[:words_from]
     found = []
     for piece in arrays.slices(docs["_text"]) if docs.num_rows else ():
         count = piece.last - piece.first
@@ -99,10 +100,10 @@ def _scored(names: list[str], docs: pa.Table, values: pa.Table) -> pa.Table:
 def trie_scores(strings: DataFrame) -> DataFrame:
     """``key`` and ``value``: log10 of the probability of a string's last byte after those before it.
 
-    ``strings`` has each four-byte string (``key``) with its count in the texts to learn
+    ``strings`` has each string of ``ORDER`` + 1 bytes (``key``) with its count in the texts to learn
     from (``n``), which may be 0.
     """
-    levels = [strings]  # counts of strings of 4, 3, 2 and 1 bytes
+    levels = [strings]  # counts of strings of ORDER + 1 bytes down to 1
     for order in range(ORDER - 1, -1, -1):
         levels.append(materialize(levels[-1].groupBy(F.col("key").bitwiseAND((1 << 8 * (order + 1)) - 1).alias("key")).agg(F.sum("n").alias("n")), "strings"))
     levels.reverse()
@@ -126,7 +127,8 @@ def trie_scores(strings: DataFrame) -> DataFrame:
         if order < ORDER:
             total, kinds = total - number(f"below{order + 1}"), kinds - number(f"kinds{order + 1}")
         part = lambda what: F.log10(what / (total + kinds))
-        value = F.when(number(f"n{order}") > 0, part(number(f"n{order}"))).when(kinds > 0, part(kinds) + value).otherwise(value)
+        escape = F.when(kinds > 0, part(kinds)).otherwise(0.0)
+        value = F.when(number(f"n{order}") > 0, part(number(f"n{order}"))).otherwise(escape + value)
     return rows.select("key", value.alias("value"))
 
 

@@ -111,6 +111,13 @@ def test_scores_count_known_words(docs):
     assert by_key[1].score > by_key[7].score and all(r.score < 0 for r in rows)
 
 
+def test_scores_see_five_bytes_back(spark):
+    rows = [(i, "pabcd1" if i % 2 else "rabcd2") for i in range(100)] + [(100, "pabcd1"), (101, "pabcd2")]
+    scored = text_scores.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100)
+    score = {r.doc_id: r.score for r in scored.where("doc_id >= 100").collect()}
+    assert score[100] > score[101] + 1
+
+
 def test_languages_on_held_out_documents(spark, sf01):
     found = jobs.document_languages(spark, sf01).where("held_out").join(spark.read.parquet(sf01 + "/documents.parquet").select("doc_id", "lang"), "doc_id")
     right, all_ = found.where("lang_pred <> 'und'").agg(F.count_if(F.col("lang") == F.col("lang_pred")), F.count("*")).first()
