@@ -7,12 +7,13 @@ the job reports counts and checksums of them.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import (decontamination, language_id, license_scan, mixing, near_duplicates, quality_rules, repeated_lines,
-                           repeated_text, text_scores, token_files)
+from skyledger.llm import (decontamination, importance_resampling, language_id, license_scan, merkle_manifest, mixing, near_duplicates,
+                           quality_rules, repeated_lines, repeated_passages, repeated_text, text_scores, token_files)
 from skyledger.sources.tables import materialize, scratch_folder, table_path
 
 END_ID = 2
@@ -97,3 +98,26 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.train(docs.where(~held_out).select("text", "lang"))
     found = language_id.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that stand more than once."""
+    left = repeated_passages.remove_repeated_passages(_read(spark, root, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def manifest_check(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle manifest of all documents, tried on a copy in which a third of the texts lost their capitals."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(_remainder(3) == 0, merkle_manifest.row_digest(columns, {"text": small})).otherwise(F.col("leaf"))
+    leaves = _read(spark, root, "documents").withColumn("leaf", merkle_manifest.row_digest(columns)).select("doc_id", "lang", "leaf", changed.alias("changed"))
+    proven = merkle_manifest.add_proofs(leaves, "lang", "doc_id", "leaf").withColumn("folded_root", merkle_manifest.fold(F.col("changed"), F.col("proof")))
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle_manifest.proof_digests(F.col("proof")), 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of those drawn by it."""
+    drawn = importance_resampling.resample(_read(spark, root, "documents").select("doc_id", "text"), _read(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

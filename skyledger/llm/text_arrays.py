@@ -29,7 +29,9 @@ PRINTED[[32, 9, 10, 11, 12, 13]] = False
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers = {base: np.ones(1, dtype=np.uint64) for base in (_BASE, _BASE_INVERSE)}
+
+#: Powers come from two small tables: of every place within a block, and of every block's start.
+_BLOCK = 1 << 12
 
 
 class Slice(NamedTuple):
@@ -75,14 +77,21 @@ def words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple[np.n
     return np.searchsorted(offsets, starts, "right") - 1, starts, ends
 
 
-def _power(base: int, count: int) -> np.ndarray:
-    known = _powers[base]
+def _row_of_powers(base: int, count: int) -> np.ndarray:
+    known = np.ones(1, dtype=np.uint64)
     while len(known) < count:
-        step = np.uint64(pow(base, len(known), 1 << 64))
-        known = _powers[base] = np.concatenate([known, known * step])
+        known = np.concatenate([known, known * np.uint64(pow(base, len(known), 1 << 64))])
     return known[:count]
 
 
+_WITHIN = {base: _row_of_powers(base, _BLOCK) for base in (_BASE, _BASE_INVERSE)}
+
+
+def _block_powers(base: int, count: int) -> np.ndarray:
+    """Powers at the starts of the blocks that ``count`` places need."""
+    return _row_of_powers(pow(base, _BLOCK, 1 << 64), count // _BLOCK + 1)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that all their bits look random."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -112,11 +121,27 @@ class PrefixHash:
 
     def __init__(self, values: np.ndarray):
         self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.cumsum(values * _power(_BASE, len(values)), out=self.sums[1:])
+        for block, power in enumerate(_block_powers(_BASE, len(values))):
+            part = values[block * _BLOCK:(block + 1) * _BLOCK]
+            np.multiply(part, _WITHIN[_BASE][:len(part)] * power, out=self.sums[1 + block * _BLOCK:1 + block * _BLOCK + len(part)])
+        np.cumsum(self.sums, out=self.sums)
+        self._blocks = _block_powers(_BASE_INVERSE, len(values))
 
     @classmethod
     def of_bytes(cls, data: np.ndarray) -> PrefixHash:
         return cls(_BYTE_VALUES[data])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return (self.sums[ends] - self.sums[starts]) * _power(_BASE_INVERSE, len(self.sums))[starts]
+        return (self.sums[ends] - self.sums[starts]) * self._blocks[starts // _BLOCK] * _WITHIN[_BASE_INVERSE][starts % _BLOCK]
+
+
+def word_values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, limit: int = SLICE_BYTES) -> np.ndarray:
+    """A 64-bit hash of every word, given in ascending order. Works on about ``limit`` bytes at a time."""
+    found, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + limit, "right")))
+        begin = starts[first]
+        hashes = PrefixHash.of_bytes(data[begin:ends[last - 1]])
+        found[first:last] = mixed(hashes.of(starts[first:last] - begin, ends[first:last] - begin))
+        first = last
+    return found
