@@ -32,15 +32,18 @@ BUCKETS = 10_000
 
 _TO_LOWER = LOWER.tobytes()
 _SEPARATORS = regex.compile(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-#: Runs of one, two and three words, from a word's start to a word's end.
-_RUNS = [regex.compile(rb"(?<![^ ])[^ ]++" + rb" [^ ]++" * more + rb"(?![^ ])") for more in range(3)]
+#: A run of three words, or what is left of them at the end, from a word's start to a word's end.
+_RUN = regex.compile(rb"(?<![^ ])[^ ]+(?: [^ ]+){0,2}(?![^ ])")
 
 
 def run_buckets(text: bytes, buckets: int = BUCKETS) -> tuple[int, np.ndarray]:
     """How many words a text has, and the bucket of each of its runs."""
     spaced = _SEPARATORS.sub(b" ", text.translate(_TO_LOWER)).strip(b" ")
-    hashes = [[crc32(found[0]) for found in run.finditer(spaced, overlapped=True)] for run in _RUNS]
-    return len(hashes[0]), np.array([h for part in hashes for h in part], np.int64) % buckets
+    starts = [found.start() for found in _RUN.finditer(spaced, overlapped=True)]
+    n_words = len(starts)
+    starts.append(len(spaced) + 1)  # a run ends one space before the next one that it doesn't overlap
+    hashes = [crc32(spaced[start:end - 1]) for size in (1, 2, 3) for start, end in zip(starts, starts[size:])]
+    return n_words, np.array(hashes, np.uint32) % np.uint32(buckets)
 
 
 def _search(buckets: int) -> Callable:
