@@ -20,7 +20,7 @@ from skyledger.llm import text_arrays as arrays
 from skyledger.llm.columns import kept_columns, text_of
 from skyledger.llm.word_index import WordIndex
 
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 3 << 20
 BLOCK_BYTES = 16 << 20
 SEPARATOR = np.uint64(0)
 
