@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import blank_to_null, first_reason, over_length, whole_number
+from skyledger.operators.skew import join_unique
 from skyledger.schemas import CABINS, MAX_CODE, MAX_TEXT
 
 BAD_TYPE = "bad_type"
@@ -95,14 +96,16 @@ def check_cabins(requests: DataFrame) -> DataFrame:
 def with_parent_flags(requests: DataFrame, accounts: DataFrame, flights: DataFrame) -> DataFrame:
     """Add ``_account_known`` and flight columns (``seats_free``, ``_flight_known``).
 
-    Both are left joins against one row per parent key; a hot account or
-    flight on the request side is split by adaptive skew-join handling, and a
-    small parent side is broadcast once its measured size allows.
+    Both are left joins against one row per parent key. The requests of a hot
+    account or flight are dealt over many tasks. On a stream the hot keys can't
+    be counted first, so its micro-batches are joined as usual.
     """
     acc = accounts.select("account_id").distinct().withColumn("_account_known", F.lit(True))
     fl = (flights.dropDuplicates(["flight_id"]).select("flight_id", "seats_free")
           .withColumn("_flight_known", F.lit(True)))
-    return requests.join(acc, "account_id", "left").join(fl, "flight_id", "left")
+    if requests.isStreaming:
+        return requests.join(acc, "account_id", "left").join(fl, "flight_id", "left")
+    return join_unique(join_unique(requests, acc, "account_id", ["request_seq"]), fl, "flight_id", ["request_seq"])
 
 
 def missing_parent(account_id: Column, flight_id: Column) -> Column:
@@ -217,12 +220,12 @@ def first_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Mark ``_first`` on the earliest row of each non-NULL key.
 
     The earliest position per key is found by an aggregation with map-side
-    partial results, so a key shared by a huge share of rows never lands
-    whole in one task, unlike a window over the key.
+    partial results and joined back with hot keys split, so a key shared by a
+    huge share of rows never lands whole in one task, unlike a window over the key.
     """
     pos = F.struct(*[F.col(c) for c in order])
     firsts = (rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(pos).alias("_first_pos")))
-    return (rows.join(firsts, key, "left")
+    return (join_unique(rows, firsts, key, order)
             .withColumn("_first", F.coalesce(pos == F.col("_first_pos"), F.lit(False)))
             .drop("_first_pos"))
 
@@ -230,7 +233,7 @@ def first_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
 def check_duplicate_keys(enrollments: DataFrame, premium_accounts: DataFrame) -> DataFrame:
     """``duplicate_key`` when the account is already premium or enrolled earlier in the batch."""
     stored = premium_accounts.select("account_id").distinct().withColumn("_stored", F.lit(True))
-    marked = first_per_key(enrollments, "account_id", ["received_at", "enroll_seq"]).join(stored, "account_id", "left")
+    marked = join_unique(first_per_key(enrollments, "account_id", ["received_at", "enroll_seq"]), stored, "account_id", ["enroll_seq"])
     dup = F.col("account_id").isNotNull() & (F.col("_stored").isNotNull() | ~F.col("_first"))
     return marked.withColumn("reject_reason", F.when(dup, F.lit(DUPLICATE_KEY))).drop("_stored", "_first")
 
@@ -241,7 +244,8 @@ def validate_premium_enrollments(enrollments: DataFrame, premium_accounts: DataF
     conformed = conform_premium_enrollments(enrollments)
     known = accounts.select("account_id").distinct().withColumn("_known", F.lit(True))
     stored = premium_accounts.select("account_id").distinct().withColumn("_stored", F.lit(True))
-    flagged = conformed.join(known, "account_id", "left").join(stored, "account_id", "left")
+    parents = known.join(stored, "account_id", "left")  # a premium account is an account
+    flagged = join_unique(conformed, parents, "account_id", ["enroll_seq"])
     before_dup = first_reason(
         (F.col("reject_reason").isNotNull(), "_keep"),
         (F.col("account_id").isNull() | F.col("discount_pct").isNull(), NOT_NULL),

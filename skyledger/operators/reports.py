@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.common import distinct_airlines, distinct_flights
+from skyledger.operators.skew import join_unique
 
 PREMIUM = "premium"
 STANDARD = "standard"
@@ -62,9 +63,12 @@ def customer_tiers(accounts: DataFrame, premium_accounts: DataFrame) -> DataFram
 
 
 def discounted_fares(tickets: DataFrame, accounts: DataFrame, premium_accounts: DataFrame) -> DataFrame:
-    """Each ticket of a known buyer, priced after the buyer's premium discount."""
+    """Each ticket of a known buyer, priced after the buyer's premium discount.
+
+    Some buyers hold a large share of all tickets; theirs are dealt over many tasks.
+    """
     tiers = customer_tiers(accounts, premium_accounts)
-    return (tickets.select("ticket_id", "price", "cabin", "account_id").join(tiers, "account_id")
+    return (join_unique(tickets.select("ticket_id", "price", "cabin", "account_id"), tiers, "account_id", ["ticket_id"], "inner")
             .select("ticket_id", "price", "cabin", "tier",
                     F.when(F.col("tier") == PREMIUM,
                            (F.col("price") * (F.lit(100) - F.col("discount_pct"))) / F.lit(100))
@@ -108,7 +112,7 @@ def revenue_by_airline(tickets: DataFrame, flights: DataFrame, airlines: DataFra
     only one row per flight meets the flight and carrier tables.
     """
     prem = premium_accounts.select("account_id", "discount_pct")
-    per_flight = (tickets.select("flight_id", "account_id", "price").join(prem, "account_id", "left")
+    per_flight = (join_unique(tickets.select("ticket_id", "flight_id", "account_id", "price"), prem, "account_id", ["ticket_id"])
                   .groupBy("flight_id")
                   .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("gross"),
                        F.sum(_paid_hundredths(F.col("price"), F.col("discount_pct"))).alias("paid100")))
@@ -129,7 +133,7 @@ def premium_share_by_airline(tickets: DataFrame, flights: DataFrame, airlines: D
     only one row per flight meets the flight and carrier tables.
     """
     members = premium_accounts.select("account_id").distinct().withColumn("_premium", F.lit(1))
-    per_flight = (tickets.select("flight_id", "account_id").join(members, "account_id", "left")
+    per_flight = (join_unique(tickets.select("ticket_id", "flight_id", "account_id"), members, "account_id", ["ticket_id"])
                   .groupBy("flight_id")
                   .agg(F.count(F.lit(1)).alias("n"), F.count("_premium").alias("p")))
     fleet = distinct_flights(flights).select("flight_id", "airline_id")
@@ -142,13 +146,16 @@ def premium_share_by_airline(tickets: DataFrame, flights: DataFrame, airlines: D
 
 def average_discounted_fare_by_cabin_tier(tickets: DataFrame, accounts: DataFrame,
                                           premium_accounts: DataFrame) -> DataFrame:
-    """Count and mean price paid per cabin and customer tier."""
+    """Count and mean price paid per cabin and customer tier.
+
+    Tickets are summed per buyer and cabin first, so a buyer costs a few rows at most.
+    """
     tiers = customer_tiers(accounts, premium_accounts)
-    return (tickets.select("account_id", "cabin", "price").join(tiers, "account_id")
+    bought = tickets.groupBy("account_id", "cabin").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("price"))
+    return (bought.join(tiers, "account_id")
             .groupBy("cabin", "tier")
-            .agg(F.count(F.lit(1)).alias("tickets"),
-                 (F.sum(_paid_hundredths(F.col("price"), F.col("discount_pct")))
-                  / (F.count(F.lit(1)) * F.lit(100))).alias("average_paid")))
+            .agg(F.sum("n").alias("tickets"),
+                 (F.sum(_paid_hundredths(F.col("price"), F.col("discount_pct"))) / (F.sum("n") * F.lit(100))).alias("average_paid")))
 
 
 def tickets_per_route(tickets: DataFrame, flights: DataFrame) -> DataFrame:

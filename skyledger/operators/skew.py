@@ -1,8 +1,8 @@
 """Joins of many rows to one row per key, where few keys may hold most of the rows.
 
 A shuffle join sends all rows of a key to one task. Here the most frequent keys are
-found first. Their partners, a bounded number of rows, are broadcast, and their rows
-are dealt over all tasks. All other keys are joined by shuffle as usual.
+found first. Their rows are dealt over many tasks, each of which gets a copy of the
+key's partner. As only a fixed number of keys is treated so, the copies stay few.
 """
 
 from __future__ import annotations
@@ -12,33 +12,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Keys joined by broadcast. Any other key holds less than this share of the rows: 1 / HOT_KEYS.
+#: Keys whose rows are dealt. Any other key holds less than 1 / HOT_KEYS of the rows, or few rows at all.
 HOT_KEYS = 512
+#: Parts into which the rows of each of them are dealt.
+DEALS = 256
+#: A key with no more rows isn't worth dealing, nor is a table of no more bytes: one task joins them with ease.
+LIGHT_ROWS = 10_000
+LIGHT_BYTES = 32 << 20
 
 
-def join_unique(rows: DataFrame, partners: DataFrame, key: str, spread_by: Sequence[str], how: str = "left",
-                hot_keys: int = HOT_KEYS) -> DataFrame:
+def _estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate from file sizes; joins make it too high rather than too low."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def join_unique(rows: DataFrame, partners: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` with ``partners``, which has one row per ``key``; no task gets a whole hot key.
 
     ``spread_by`` names columns of ``rows`` that tell the rows of one key apart, such as
-    an id; a hash of them deals the rows of hot keys. ``how`` is "left" or "inner". A
-    NULL key has no partner. The result has the columns of ``rows``, then the other
-    columns of ``partners``.
+    an id; a hash of them deals the rows. ``how`` is "left" or "inner". A NULL key has
+    no partner. The result has the columns of ``rows``, then the other columns of
+    ``partners``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be left or inner, not {how}")
-    added = [c for c in partners.columns if c != key]
-    hottest = (rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-               .orderBy(F.col("_rows").desc(), key).limit(hot_keys).select(key))
-    known = partners.join(F.broadcast(hottest), key, "left_semi").select(key, F.struct(F.lit(True).alias("_"), *added).alias("_partner"))
-    # Hot keys without a partner are listed too, so that their rows are dealt like the others.
-    hot = hottest.join(F.broadcast(known), key, "left").select(F.col(key).alias("_hot_key"), "_partner")
-    marked = rows.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
-    dealt = F.col("_hot_key").isNotNull() | F.col(key).isNull()
-    marked = marked.withColumn("_deal", F.when(dealt, F.pmod(F.xxhash64(*spread_by), F.lit(1 << 30)) + 1).otherwise(0))
-    others = partners.select(F.col(key).alias("_of_key"), F.lit(0).cast("long").alias("_of_deal"), F.struct(F.lit(True).alias("_"), *added).alias("_other"))
-    joined = marked.join(others, (F.col(key) == F.col("_of_key")) & (F.col("_deal") == F.col("_of_deal")), "left")
-    partner = F.coalesce("_partner", "_other")
-    if how == "inner":
-        joined = joined.where(partner.isNotNull())
-    return joined.select(*[F.col(f"`{c}`") for c in rows.columns], *[partner[c].alias(c) for c in added])
+    columns = [*rows.columns, *[c for c in partners.columns if c != key]]
+    if _estimated_bytes(rows) <= LIGHT_BYTES:
+        return rows.join(partners, key, how).select(*[F.col(f"`{c}`") for c in columns])
+    counts = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_rows"))
+    hottest = F.broadcast(counts.where(F.col("_rows") > LIGHT_ROWS).orderBy(F.col("_rows").desc(), "_hot").limit(HOT_KEYS).select("_hot"))
+    marked = rows.join(hottest, F.col(key) == F.col("_hot"), "left")
+    dealt = F.pmod(F.xxhash64(*spread_by), F.lit(DEALS)).cast("int")
+    marked = marked.withColumn("_deal", F.when(F.col("_hot").isNotNull() | F.col(key).isNull(), dealt).otherwise(0)).drop("_hot")
+    copies = F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(DEALS - 1))).otherwise(F.array(F.lit(0)))
+    copied = partners.join(hottest, F.col(key) == F.col("_hot"), "left").select(*partners.columns, F.explode(copies).alias("_deal"))
+    return marked.join(copied, [key, "_deal"], how).select(*[F.col(f"`{c}`") for c in columns])
