@@ -10,6 +10,11 @@ def distinct_flights(flights: DataFrame) -> DataFrame:
     return flights.dropDuplicates(["flight_id"])
 
 
+def distinct_schedule(schedule: DataFrame) -> DataFrame:
+    """One row per scheduled flight."""
+    return schedule.dropDuplicates(["flight_id"])
+
+
 def distinct_airlines(airlines: DataFrame) -> DataFrame:
     """One row per airline: rows with equal airline_id are copies of one carrier."""
     return airlines.dropDuplicates(["airline_id"])

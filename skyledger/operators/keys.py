@@ -52,6 +52,20 @@ def number_in_order(df: DataFrame, order: Sequence[str], start: int | Column, id
             .drop("_part", "_pos", "_offset"))
 
 
+def running_total(df: DataFrame, order: Sequence[str], value: str, total_col: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows up to and with each one in ``order``, which must be total.
+
+    Sums within range partitions are moved up by those of the partitions before, as in
+    :func:`number_in_order`, so no task sees more than its own range.
+    """
+    ranged = materialize(df.repartitionByRange(_partitions(df, None), *order).withColumn("_part", F.spark_partition_id()), "totals")
+    sums = ranged.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    offsets = sums.select("_part", (F.sum("_sum").over(Window.orderBy("_part")) - F.col("_sum")).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ranged.join(F.broadcast(offsets), "_part")
+            .withColumn(total_col, F.col("_offset") + F.sum(value).over(within)).drop("_part", "_offset"))
+
+
 def last_id(table: DataFrame, key: str) -> int:
     """The largest id in ``table`` (0 when empty): a one-value aggregate."""
     row = table.agg(F.max(key)).first()

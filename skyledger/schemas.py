@@ -73,6 +73,15 @@ TICKETS = T.StructType([
     _f("flight_id", L),
 ])
 
+# The airlines' plan: when a flight departs, and all seats of each cabin, sold or not.
+FLIGHT_SCHEDULE = T.StructType([
+    _f("flight_id", L),
+    _f("departure_date", T.DateType(), required=False),
+    _f("economy_seats", L, required=False),
+    _f("business_seats", L, required=False),
+    _f("first_class_seats", L, required=False),
+])
+
 # Raw feeds: values as a client typed them, before conforming.
 TICKET_REQUESTS = T.StructType([
     _f("request_seq", L),
@@ -127,7 +136,7 @@ FEEDS = {
     "deletion_requests": DELETION_REQUESTS,
 }
 
-ALL = {**STORED, **FEEDS}
+ALL = {**STORED, **FEEDS, "flight_schedule": FLIGHT_SCHEDULE}
 
 # Key column of each stored table.
 KEYS = {

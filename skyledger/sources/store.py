@@ -55,6 +55,8 @@ class Commit:
     pending: bool = False
     #: Folder with what the run of this commit decided on each request, if later runs need it.
     decisions: str | None = None
+    #: Folder with what the load of this commit returned, so that a repeated call returns the same.
+    outcome: str | None = None
 
 
 def _plain(path: str) -> str:
@@ -176,7 +178,7 @@ class BookingStore:
     def commit(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
                quarantine: dict[str, DataFrame] | None = None, counters: dict[str, int] | None = None,
                batch: str | None = None, base: Commit | None = None, seats_taken: DataFrame | None = None,
-               publish: bool = True) -> Commit:
+               publish: bool = True, outcome: str | None = None) -> Commit:
         """Write changed tables, seat changes and quarantined rows, then publish one commit record.
 
         With ``publish=False`` nothing becomes visible; the returned pending
@@ -206,7 +208,7 @@ class BookingStore:
             held[feed] = held.get(feed, []) + [written[("quarantine", feed)]]
         merged = dict(base.counters)
         merged.update(counters or {})
-        new = Commit(base.version + 1, tables, merged, batch, held, deltas, pending=True)
+        new = Commit(base.version + 1, tables, merged, batch, held, deltas, pending=True, outcome=outcome)
         return self.publish(new) if publish else new
 
     def _record_path(self, version: int) -> str:
