@@ -97,14 +97,11 @@ def with_parent_flags(requests: DataFrame, accounts: DataFrame, flights: DataFra
     """Add ``_account_known`` and flight columns (``seats_free``, ``_flight_known``).
 
     Both are left joins against one row per parent key. The requests of a hot
-    account or flight are dealt over many tasks. On a stream the hot keys can't
-    be counted first, so its micro-batches are joined as usual.
+    account or flight are dealt over many tasks.
     """
     acc = accounts.select("account_id").distinct().withColumn("_account_known", F.lit(True))
     fl = (flights.dropDuplicates(["flight_id"]).select("flight_id", "seats_free")
           .withColumn("_flight_known", F.lit(True)))
-    if requests.isStreaming:
-        return requests.join(acc, "account_id", "left").join(fl, "flight_id", "left")
     return join_unique(join_unique(requests, acc, "account_id", ["request_seq"]), fl, "flight_id", ["request_seq"])
 
 

@@ -106,7 +106,7 @@ def load_ticket_days(store: BookingStore, requests: DataFrame) -> DataFrame:
         held = {"ticket_requests": [f"{base}/quarantine"]} if day["any_rejected"] else {}
         counters = {**commit.counters, "last_ticket_id": int(day["last_id"])}
         label = DAY_LABEL + d + (f"+{run}" if d in done else "")
-        commit = Commit(commit.version + 1, tables, counters, label, held, deltas, decisions=base + "/decisions")
+        commit = Commit(commit.version + 1, tables, counters, label, held, deltas, decisions=base + "/decisions", archive=commit.archive)
         series.append(commit)
     store.publish_series(series)
     return decided if earlier is None else decided.unionByName(earlier)

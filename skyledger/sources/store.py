@@ -4,6 +4,7 @@ Layout under the store location::
 
     data/<write id>/<table>/        Parquet files written by one job
     quarantine/<write id>/<feed>/   rejected rows of that job, with reasons
+    archive/<table>/write=<id>/     rows moved out of the live tables, in one folder for each month
     _commits/<first version>/       JSON records of one publish (usually one commit)
 
 A commit record lists, for every table, the folders that make it up, plus the
@@ -34,6 +35,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger import schemas
 from skyledger.sources.tables import table_path
@@ -57,6 +59,8 @@ class Commit:
     decisions: str | None = None
     #: Folder with what the load of this commit returned, so that a repeated call returns the same.
     outcome: str | None = None
+    #: By table, the folders with rows that have been moved out of it.
+    archive: dict[str, list[str]] = field(default_factory=dict)
 
 
 def _plain(path: str) -> str:
@@ -119,6 +123,14 @@ class BookingStore:
         commit = commit or self.head()
         return {n: self.table(n, commit) for n in schemas.STORED}
 
+    def archived(self, name: str, commit: Commit | None = None) -> DataFrame:
+        """All archived rows of a table with their ``month``; a filter on it reads the folders of that month alone."""
+        schema = T.StructType([*schemas.STORED[name].fields, T.StructField("month", T.DateType())])
+        paths = (commit or self.head()).archive.get(name)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.location}/archive/{name}").parquet(*paths).select(*schema.names)
+
     def counter(self, name: str, commit: Commit | None = None) -> int:
         """The last id issued; from the table's largest key when never recorded."""
         commit = commit or self.head()
@@ -142,10 +154,10 @@ class BookingStore:
 
     def write(self, df: DataFrame, kind: str, name: str, write_id: str) -> str:
         """Write one folder of a pending commit and return its path."""
-        path = f"{self.location}/{kind}/{write_id}/{name}"
+        path = f"{self.location}/archive/{name}/write={write_id}" if kind == "archive" else f"{self.location}/{kind}/{write_id}/{name}"
         self._refuse_own_inputs(df, path)
-        out = df.to(schemas.STORED[name]) if kind == "data" else df
-        out.write.mode("errorifexists").parquet(path)
+        out = (df.to(schemas.STORED[name]) if kind == "data" else df).write.mode("errorifexists")
+        (out.partitionBy("month") if kind == "archive" else out).parquet(path)
         return path
 
     def _write_all(self, jobs: list[tuple[str, str, DataFrame]], write_id: str,
@@ -178,12 +190,14 @@ class BookingStore:
     def commit(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
                quarantine: dict[str, DataFrame] | None = None, counters: dict[str, int] | None = None,
                batch: str | None = None, base: Commit | None = None, seats_taken: DataFrame | None = None,
-               publish: bool = True, outcome: str | None = None) -> Commit:
+               publish: bool = True, outcome: str | None = None,
+               archive: dict[str, DataFrame] | None = None) -> Commit:
         """Write changed tables, seat changes and quarantined rows, then publish one commit record.
 
         With ``publish=False`` nothing becomes visible; the returned pending
         commit can be the base of further steps and be published at the end,
-        so a multi-step load becomes visible all at once.
+        so a multi-step load becomes visible all at once. ``archive`` holds rows
+        that leave the live tables, each with its ``month``.
         """
         if set(replace or {}) & set(append or {}):
             raise ValueError("a table is either replaced or appended to in one commit")
@@ -191,7 +205,8 @@ class BookingStore:
         write_id = uuid.uuid4().hex
         jobs = ([("data", n, df) for n, df in (replace or {}).items()]
                 + [("data", n, df) for n, df in (append or {}).items()]
-                + [("quarantine", f, df) for f, df in (quarantine or {}).items()])
+                + [("quarantine", f, df) for f, df in (quarantine or {}).items()]
+                + [("archive", n, df) for n, df in (archive or {}).items()])
         written = self._write_all(jobs, write_id, seats_taken)
         tables = {n: list(p) for n, p in base.tables.items()}
         deltas = list(base.seat_deltas)
@@ -206,9 +221,12 @@ class BookingStore:
         held = {k: list(v) for k, v in base.quarantine.items()} if base.pending else {}
         for feed in quarantine or {}:
             held[feed] = held.get(feed, []) + [written[("quarantine", feed)]]
+        archived = {n: list(p) for n, p in base.archive.items()}
+        for name in archive or {}:
+            archived[name] = archived.get(name, []) + [written[("archive", name)]]
         merged = dict(base.counters)
         merged.update(counters or {})
-        new = Commit(base.version + 1, tables, merged, batch, held, deltas, pending=True, outcome=outcome)
+        new = Commit(base.version + 1, tables, merged, batch, held, deltas, pending=True, outcome=outcome, archive=archived)
         return self.publish(new) if publish else new
 
     def _record_path(self, version: int) -> str:
