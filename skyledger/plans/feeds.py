@@ -58,15 +58,15 @@ def load_booking_store_from_feeds(spark: SparkSession, root: str, as_of_year: in
 def load_ticket_days(store: BookingStore, requests: DataFrame) -> DataFrame:
     """Ingest ticket requests in daily batches by UTC receipt day, one commit per day.
 
-    Requests decided by committed runs are skipped, so a stopped run resumes at
-    the first day not committed and none is loaded twice. Requests that arrive
+    Requests of committed days are skipped, so a stopped run resumes at the first
+    day not committed and none is loaded twice. Requests that arrive
     after their day was committed are loaded as a further part of that day. The
     result holds every request ever decided. The remaining requests are
     decided in one pass against the state left by the committed ones: since
     requests are decided in order of receipt, that equals deciding them day
     after day. Each day's commit record adds that day's tickets, seat changes
-    and quarantined requests together and advances the ticket counter; the
-    records of one run are published by a single write job.
+    and quarantined requests together and advances the ticket counter. Days are
+    published one after another, so those before a stop stay loaded.
     """
     spark = store.spark
     done = {b[len(DAY_LABEL):] for b in store.batches() if b.startswith(DAY_LABEL)}
@@ -79,8 +79,8 @@ def load_ticket_days(store: BookingStore, requests: DataFrame) -> DataFrame:
     last = store.counter("last_ticket_id", head)
     run = uuid.uuid4().hex
     base = f"{store.location}/daily/{run}"
-    decide.decide_ticket_requests(dated, store.table("flights", head), store.table("accounts", head), last).write.parquet(base + "/decisions")
-    decided = spark.read.parquet(base + "/decisions")
+    decide.decide_ticket_requests(dated, store.table("flights", head), store.table("accounts", head), last).write.parquet(base + "/decided")
+    decided = spark.read.parquet(base + "/decided")
     # Range-partitioning on the day first keeps each day in one or a few tasks,
     # so the day folders hold few files however many tasks there are.
     by_day = decided.repartitionByRange("batch_day", "request_seq")
@@ -88,14 +88,16 @@ def load_ticket_days(store: BookingStore, requests: DataFrame) -> DataFrame:
     admitted.select(*schemas.TICKETS.fieldNames(), "batch_day").write.partitionBy("batch_day").parquet(base + "/tickets")
     (admitted.groupBy("batch_day", "flight_id").agg(F.count(F.lit(1)).alias("taken"))
      .repartitionByRange("batch_day").write.partitionBy("batch_day").parquet(base + "/seat_deltas"))
-    # Rejected requests of the run stay in one folder; each carries its batch_day.
-    decided.filter(F.col("reject_reason").isNotNull()).write.parquet(base + "/quarantine")
+    # These keep their batch_day as a column too.
+    filed = by_day.withColumn("day", F.col("batch_day"))
+    filed.write.partitionBy("day").parquet(base + "/decisions")
+    filed.filter(F.col("reject_reason").isNotNull()).write.partitionBy("day").parquet(base + "/quarantine")
     days = (decided.groupBy("batch_day")
             .agg(F.max("ticket_id").alias("last_id"),
                  F.max(F.col("reject_reason").isNull().cast("int")).alias("any_admitted"),
                  F.max(F.col("reject_reason").isNotNull().cast("int")).alias("any_rejected"))
             .orderBy("batch_day").collect())
-    commit, series = head, []
+    commit = head
     for day in days:
         d = day["batch_day"].isoformat()
         tables = {n: list(p) for n, p in commit.tables.items()}
@@ -103,12 +105,11 @@ def load_ticket_days(store: BookingStore, requests: DataFrame) -> DataFrame:
         if day["any_admitted"]:
             tables["tickets"].append(f"{base}/tickets/batch_day={d}")
             deltas.append(f"{base}/seat_deltas/batch_day={d}")
-        held = {"ticket_requests": [f"{base}/quarantine"]} if day["any_rejected"] else {}
+        held = {"ticket_requests": [f"{base}/quarantine/day={d}"]} if day["any_rejected"] else {}
         counters = {**commit.counters, "last_ticket_id": int(day["last_id"])}
         label = DAY_LABEL + d + (f"+{run}" if d in done else "")
-        commit = Commit(commit.version + 1, tables, counters, label, held, deltas, decisions=base + "/decisions", archive=commit.archive)
-        series.append(commit)
-    store.publish_series(series)
+        commit = store.publish(Commit(commit.version + 1, tables, counters, label, held, deltas, decisions=f"{base}/decisions/day={d}",
+                                      archive=commit.archive))
     return decided if earlier is None else decided.unionByName(earlier)
 
 

@@ -16,7 +16,7 @@ from skyledger.operators import ingest as ops
 from skyledger.operators import inventory, keys
 from skyledger.plans.sql_text import AS_OF_YEAR, blank, unread, whole_number
 from skyledger.sources import read_table, read_tables, scratch_folder
-from skyledger.sources.store import BookingStore, Commit
+from skyledger.sources.store import BookingStore, Commit, staged_folder
 
 
 def open_store(spark: SparkSession, root: str, location: str | None = None) -> BookingStore:
@@ -65,7 +65,7 @@ def load_account_signups(store: BookingStore, signups: DataFrame, as_of_year: in
         append={"accounts": ops.new_accounts(decided)},
         quarantine={"account_signups": decided.filter(F.col("reject_reason").isNotNull())},
         counters={"last_account_id": int(issued) if issued is not None else last},
-        batch=batch, base=base, publish=publish)
+        batch=batch, base=base, publish=publish, outcome=staged_folder(decided))
     return decided, commit
 
 

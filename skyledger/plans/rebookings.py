@@ -10,7 +10,7 @@ from skyledger.operators import ingest as ops
 from skyledger.operators.rebooking import rebook
 from skyledger.plans.ingest import TICKET_DECISIONS_SQL, open_store
 from skyledger.sources import read_table
-from skyledger.sources.store import BookingStore, Commit
+from skyledger.sources.store import BookingStore, Commit, staged_folder
 
 
 def load_with_rebooking(store: BookingStore, requests: DataFrame, schedule: DataFrame, batch: str) -> tuple[DataFrame, Commit]:
@@ -36,7 +36,7 @@ def load_with_rebooking(store: BookingStore, requests: DataFrame, schedule: Data
     rejected = decided.where(~sold_out).unionByName(outcome.where("new_flight_id IS NULL").drop("new_flight_id"))
     commit = store.commit(append={"tickets": tickets}, seats_taken=tickets.groupBy("flight_id").agg(F.count(F.lit(1)).alias("taken")),
                           quarantine={"ticket_requests": rejected}, counters={"last_ticket_id": moved.agg(F.max("ticket_id")).first()[0] or last},
-                          batch=batch, base=base, outcome=outcome.inputFiles()[0].rpartition("/")[0])
+                          batch=batch, base=base, outcome=staged_folder(outcome))
     return outcome, commit
 
 

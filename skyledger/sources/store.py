@@ -5,7 +5,7 @@ Layout under the store location::
     data/<write id>/<table>/        Parquet files written by one job
     quarantine/<write id>/<feed>/   rejected rows of that job, with reasons
     archive/<table>/write=<id>/     rows moved out of the live tables, in one folder for each month
-    _commits/<first version>/       JSON records of one publish (usually one commit)
+    _commits/<version>-<id>/        JSON record of one commit
 
 A commit record lists, for every table, the folders that make it up, plus the
 id counters and a batch label. Jobs write all their folders first and the
@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger import schemas
-from skyledger.sources.tables import table_path
+from skyledger.sources.tables import find_files, table_path, write_small_file
 
 SEAT_DELTA = "flight_id long, taken long"
 # Folders of one commit written at the same time (each is its own Spark job).
@@ -63,11 +63,21 @@ class Commit:
     archive: dict[str, list[str]] = field(default_factory=dict)
 
 
+def staged_folder(df: DataFrame) -> str | None:
+    """The folder that a staged result was written to; none if it has no file."""
+    files = df.inputFiles()
+    return files[0].rpartition("/")[0] if files else None
+
+
 def _plain(path: str) -> str:
     """A path without its scheme and trailing slash, to compare folders."""
     return re.sub("^[a-z0-9]+:/+", "/", path).rstrip("/")
 
 
+class CommitConflict(RuntimeError):
+    """Another run has committed meanwhile; decide again from the newest commit."""
+
+
 class BookingStore:
     def __init__(self, spark: SparkSession, location: str, seed: str | None = None):
         self.spark = spark
@@ -229,35 +239,20 @@ class BookingStore:
         new = Commit(base.version + 1, tables, merged, batch, held, deltas, pending=True, outcome=outcome, archive=archived)
         return self.publish(new) if publish else new
 
-    def _record_path(self, version: int) -> str:
-        """A new folder for a commit's record: what a stopped run left behind never blocks it.
+    def publish(self, commit: Commit, batch: str | None = None) -> Commit:
+        """Make a commit visible by writing its record; readers switch to it at once.
 
-        Raises if another run has committed this version meanwhile.
+        Raises if another run has committed this version meanwhile. What a stopped run
+        left behind never blocks it.
         """
-        records = self._records()
-        if records is not None and not records.where(F.col("version") >= version).isEmpty():
-            raise RuntimeError(f"{self.location} already has version {version}")
-        return f"{self.location}/_commits/{version:012d}-{uuid.uuid4().hex}"
-
-    def publish(self, commit: Commit, batch: str | None = None) -> Commit:
-        """Make a commit visible by writing its record; readers switch to it at once."""
         done = Commit(**{**commit.__dict__, "pending": False, "batch": batch or commit.batch})
-        path = self._record_path(done.version)
-        (self.spark.range(1).select(F.lit(done.version).alias("version"),
-                                    F.lit(json.dumps(done.__dict__)).alias("record"))
-         .write.mode("errorifexists").json(path))
+        version = f"{self.location}/_commits/{done.version:012d}"
+        if find_files(self.spark, f"{version}-*/*.json"):
+            raise CommitConflict(f"{self.location} already has version {done.version}")
+        write_small_file(self.spark, f"{version}-{uuid.uuid4().hex}", "record.json",
+                         json.dumps({"version": done.version, "record": json.dumps(done.__dict__)}))
         return done
 
-    def publish_series(self, commits: list[Commit]) -> Commit | None:
-        """Publish consecutive commits with one write job; all become visible when it commits."""
-        if not commits:
-            return None
-        done = [Commit(**{**c.__dict__, "pending": False}) for c in commits]
-        rows = [(c.version, json.dumps(c.__dict__)) for c in done]
-        (self.spark.createDataFrame(rows, "version long, record string").coalesce(1)
-         .write.mode("errorifexists").json(self._record_path(done[0].version)))
-        return done[-1]
-
     def compact(self) -> Commit:
         """Fold recorded seat changes into a new flights folder."""
         head = self.head()
@@ -273,6 +268,14 @@ class BookingStore:
         runs = records.select(F.get_json_object("record", "$.decisions").alias("d")).filter("d IS NOT NULL").distinct().collect()
         return self.spark.read.parquet(*[r["d"] for r in runs]) if runs else None
 
+    def outcomes(self, prefix: str) -> list[str]:
+        """Folders with the outcomes of all batches whose label starts with ``prefix``."""
+        records = self._records()
+        if records is None:
+            return []
+        found = records.where(F.startswith(F.get_json_object("record", "$.batch"), F.lit(prefix)))
+        return [r[0] for r in found.select(F.get_json_object("record", "$.outcome")).collect()]
+
     def batches(self) -> set[str]:
         """Labels of all committed batches (read once from the commit log)."""
         records = self._records()

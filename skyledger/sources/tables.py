@@ -47,3 +47,24 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def find_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, on whatever storage it names."""
+    files, path = _file_system(spark, pattern)
+    return [str(f.getPath()) for f in files.globStatus(path) or []]
+
+
+def write_small_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a text of a few KB without a Spark job. Readers see the whole file or none."""
+    files, hidden = _file_system(spark, f"{folder}/_{name}")
+    out = files.create(hidden, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not files.rename(hidden, _file_system(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"could not write {folder}/{name}")

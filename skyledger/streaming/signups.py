@@ -1,72 +1,58 @@
-"""Account sign-ups validated as they arrive on a stream.
-
-Each micro-batch's sign-ups are checked with the batch rules (with a fixed
-``as_of_year``); accepted ones are numbered above the largest id issued by
-the stored accounts and by earlier micro-batches, then appended to the
-accepted sink; rejected ones go to quarantine. Both sinks keep one folder per
-batch id, so a replayed batch overwrites its own output and is neither lost
-nor repeated.
+"""Account sign-ups loaded into the booking store as they arrive on a stream.
+
+Each micro-batch goes through the batch load: it is validated with a fixed
+``as_of_year``, and one commit appends the accepted accounts, files the rejected
+sign-ups and advances the store's id counter. Batch loads and streams draw their ids
+from that same counter, so none is issued twice. The commit is labelled with the
+stream and the micro-batch; one that is replayed after a stop finds its label and is
+neither lost nor repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.operators import checks
-from skyledger.operators.keys import number_in_order
-from skyledger.streaming import sinks
+from skyledger.plans.ingest import load_account_signups
+from skyledger.sources.store import BookingStore, CommitConflict
+from skyledger.sources.tables import materialize
 
-ACCEPTED = "signup_seq long, received_at timestamp, account_id long, first_name string, last_name string, birth_year long"
-REJECTED = "signup_seq long, received_at timestamp, reject_reason string"
+OUTCOMES = "signup_seq long, account_id long, reject_reason string"
 
 
 class SignupStream:
-    def __init__(self, spark: SparkSession, location: str, accounts: DataFrame, as_of_year: int | None = None):
-        self.spark = spark
+    """Loads sign-ups into ``store``; ``location`` holds the stream's checkpoint and names it."""
+
+    def __init__(self, store: BookingStore, location: str, as_of_year: int | None = None):
+        self.store = store
         self.location = location.rstrip("/")
-        self.accounts = accounts
         self.as_of_year = as_of_year
-        row = accounts.agg(F.max("account_id")).first()
-        self.base_last_id = int(row[0]) if row is not None and row[0] is not None else 0
 
-    def _write(self, batch: DataFrame, batch_id: int) -> None:
-        loc = self.location
-        sinks.write_batch(batch, loc, "decisions", batch_id)
-        decided = self.spark.read.parquet(sinks.batch_path(loc, "decisions", batch_id))
-        earlier = sinks.sinks_before(self.spark, loc, "accepted", ACCEPTED, batch_id)
-        row = earlier.agg(F.max("account_id")).first()
-        last = max(self.base_last_id, int(row[0]) if row is not None and row[0] is not None else 0)
-        accepted = number_in_order(decided.filter(F.col("reject_reason").isNull()).drop("account_id"),
-                                   ("received_at", "signup_seq"), last, "account_id")
-        sinks.write_batch(accepted.select("signup_seq", "received_at", "account_id", "first_name", "last_name",
-                                          "birth_year"), loc, "accepted", batch_id)
-        sinks.write_batch(decided.filter(F.col("reject_reason").isNotNull())
-                          .select("signup_seq", "received_at", "reject_reason"), loc, "rejected", batch_id)
+    def _load(self, batch: DataFrame, batch_id: int) -> None:
+        label = f"{self.location}#{batch_id}"
+        batch = materialize(batch, "signups")  # read once, also when it turns out to be loaded: that keeps the stream's state
+        while self.store.find_batch(label) is None:
+            try:
+                load_account_signups(self.store, batch, self.as_of_year, batch=label)
+            except CommitConflict:  # another load was faster: decide again on top of it
+                continue
 
     def run(self, landing: str, glob: str | None = None, files_per_batch: int | None = None) -> None:
-        """Decide all sign-ups that have landed, in whatever order, and stop."""
-        reader = self.spark.readStream.schema(schemas.ACCOUNT_SIGNUPS)
+        """Load all sign-ups that have landed, in whatever order, and stop."""
+        reader = self.store.spark.readStream.schema(schemas.ACCOUNT_SIGNUPS)
         if glob:
             reader = reader.option("pathGlobFilter", glob)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        fresh = (reader.parquet(landing)
-                 .dropDuplicates(["signup_seq", "received_at"]))
-        decided = checks.validate_account_signups(fresh, self.as_of_year)
-        query = (decided.writeStream.foreachBatch(self._write)
+        fresh = reader.parquet(landing).dropDuplicates(["signup_seq", "received_at"])
+        query = (fresh.writeStream.foreachBatch(self._load)
                  .option("checkpointLocation", f"{self.location}/_checkpoint")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 
-    def accepted(self) -> DataFrame:
-        return sinks.read_sink(self.spark, self.location, "accepted", ACCEPTED)
-
-    def rejected(self) -> DataFrame:
-        return sinks.read_sink(self.spark, self.location, "rejected", REJECTED)
-
     def outcomes(self) -> DataFrame:
-        """One row per sign-up: ``signup_seq`` and ``reject_reason`` (NULL when accepted)."""
-        return (self.accepted().select("signup_seq", F.lit(None).cast("string").alias("reject_reason"))
-                .unionByName(self.rejected().select("signup_seq", "reject_reason")))
+        """One row per sign-up: its new ``account_id``, or the ``reject_reason``."""
+        spark, folders = self.store.spark, [f for f in self.store.outcomes(f"{self.location}#") if f]
+        found = spark.read.parquet(*folders) if folders else spark.createDataFrame([], OUTCOMES)
+        return found.select("signup_seq", F.when(F.col("reject_reason").isNull(), F.col("account_id")).alias("account_id"), "reject_reason")

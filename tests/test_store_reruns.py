@@ -3,11 +3,15 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from skyledger.operators import checks
 from skyledger.plans import ingest
 from skyledger.plans.feeds import load_ticket_days
 from skyledger.sources import read_table, scratch_folder
 from skyledger.sources.store import BookingStore
+from skyledger.streaming import signups as ingest_signups
+from skyledger.streaming.signups import SignupStream
 
 
 @pytest.fixture()
@@ -51,3 +55,52 @@ def test_requests_late_for_a_loaded_day_are_decided(spark, sf001, store):
     assert after > before
     assert seqs(load_ticket_days(store, requests)) == every
     assert store.table("tickets").count() == after
+
+
+def test_days_before_a_stop_stay_loaded(spark, sf001, store, monkeypatch):
+    requests = read_table(spark, sf001, "ticket_requests").where("received_at < '2024-01-15'")
+    publish, published = BookingStore.publish, []
+
+    def stop_after_three(self, commit, batch=None):
+        if len(published) == 3:
+            raise RuntimeError("stopped")
+        published.append(publish(self, commit, batch))
+        return published[-1]
+
+    with monkeypatch.context() as broken:
+        broken.setattr(BookingStore, "publish", stop_after_three)
+        with pytest.raises(RuntimeError):
+            load_ticket_days(store, requests)
+    assert store.head().version == 3 and len(store.batches()) == 3
+    days = store.decisions().select("batch_day").distinct().count()
+    assert days == 3 and store.table("tickets").where(f"ticket_id > {store.counter('last_ticket_id')}").count() == 0
+    decided = load_ticket_days(store, requests)
+    whole = load_ticket_days(BookingStore(spark, scratch_folder(spark, "whole"), seed=sf001), requests)
+    columns = ["request_seq", "batch_day", "ticket_id", "reject_reason"]
+    assert sorted(map(tuple, decided.select(columns).collect()), key=str) == sorted(map(tuple, whole.select(columns).collect()), key=str)
+
+
+def test_streamed_signups_reach_the_accounts_and_share_ids_with_batch_loads(spark, sf001, store, tmp_path, monkeypatch):
+    signups = read_table(spark, sf001, "account_signups").dropDuplicates(["signup_seq"])
+    before, last = store.table("accounts").count(), store.counter("last_account_id")
+    part = lambda i: signups.where(f"signup_seq % 3 = {i}")
+    stream = lambda: SignupStream(store, str(tmp_path / "stream"), 2024)
+    part(0).coalesce(1).write.parquet(str(tmp_path / "in" / "a"))
+    real = ingest_signups.load_account_signups
+
+    def load_then_stop(*args, **kwargs):
+        real(*args, **kwargs)
+        raise RuntimeError("stopped after the commit")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest_signups, "load_account_signups", load_then_stop)
+        with pytest.raises(StreamingQueryException):
+            stream().run(str(tmp_path / "in" / "*"))
+    ingest.load_account_signups(store, part(1), 2024)
+    part(2).coalesce(1).write.parquet(str(tmp_path / "in" / "b"))
+    stream().run(str(tmp_path / "in" / "*"))
+    outcomes = stream().outcomes()
+    assert outcomes.count() == part(0).count() + part(2).count()
+    ids = [r[0] for r in store.table("accounts").where(f"account_id > {last}").select("account_id").collect()]
+    accepted = checks.validate_account_signups(signups, 2024).where("reject_reason IS NULL").count()
+    assert sorted(ids) == list(range(last + 1, last + 1 + accepted)) and store.table("accounts").count() == before + accepted
