@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.common import distinct_flights, distinct_schedule
 from skyledger.operators.skew import join_unique
 from skyledger.plans.ingest import open_store
+from skyledger.plans.sql_text import ARCHIVE_BEFORE
 from skyledger.sources import read_table
 from skyledger.sources.store import BookingStore, Commit
 
@@ -41,3 +42,14 @@ def archive_departed_flights(spark: SparkSession, root: str, before: dt.date | N
     """Archive the flights of ``root`` that departed before a date (default: today); returns the moved rows."""
     moved, _ = archive_before(open_store(spark, root, store_location), read_table(spark, root, "flight_schedule"), before or dt.date.today())
     return moved
+
+
+# Reference SQL (DuckDB) for the job above, up to ARCHIVE_BEFORE.
+ARCHIVE_DEPARTED_FLIGHTS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT f.flight_id, date_trunc('month', s.departure_date)::DATE AS month
+  FROM flights f JOIN flight_schedule s ON f.flight_id = s.flight_id WHERE s.departure_date < DATE '{ARCHIVE_BEFORE}')
+SELECT 'flights' AS table_name, flight_id::VARCHAR AS row_key, month FROM d
+UNION ALL
+SELECT 'tickets', t.ticket_id::VARCHAR, d.month FROM tickets t JOIN d ON t.flight_id = d.flight_id
+"""

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 #: The year that the reference SQL's age rule looks from.
 AS_OF_YEAR = 2024
+#: The date up to which it archives flights.
+ARCHIVE_BEFORE = dt.date(2025, 7, 1)
 
 
 def blank(expr: str) -> str:

@@ -14,7 +14,7 @@ import pkgutil
 import pytest
 
 import skyledger.plans
-from skyledger.plans.sql_text import AS_OF_YEAR
+from skyledger.plans.sql_text import ARCHIVE_BEFORE, AS_OF_YEAR
 from tests.compare import assert_same
 
 
@@ -41,5 +41,5 @@ def test_reference_sql_is_found():
 @pytest.mark.parametrize("job,sql", PAIRS)
 def test_job_matches_reference_sql(spark, folder, job, sql):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    year = {"as_of_year": AS_OF_YEAR} if "as_of_year" in inspect.signature(job).parameters else {}
-    assert_same(job(spark, root, **year), root, sql)
+    given = {name: value for name, value in (("as_of_year", AS_OF_YEAR), ("before", ARCHIVE_BEFORE)) if name in inspect.signature(job).parameters}
+    assert_same(job(spark, root, **given), root, sql)
