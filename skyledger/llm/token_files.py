@@ -27,10 +27,10 @@ from skyledger.llm.columns import kept_columns, text_of
 
 
 #: Text encoded at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
-#: Pieces remembered before a worker starts afresh; it bounds memory only.
-KNOWN_PIECES = 300_000
+#: Memory for remembered pieces, after which a worker starts afresh, and what a piece takes beside its text and ids.
+KNOWN_BYTES, PIECE_BYTES = 40 << 20, 200
 
 MARKS = ".,;:!?"
 
@@ -47,6 +47,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(rules)
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         self.words_apart = all(self._whole([word + marks]) == [self._plain(word.lower()) + self._plain(marks)]
                                for word, marks in [("Word", ","), ("ENTIRELY", "?!"), ("s", "..."), ("Xqzvk", ":")])
 
@@ -57,9 +58,10 @@ class Encoder:
         return array("i", [token.id for token in self.model.tokenize(word)]).tobytes()
 
     def encode(self, pieces: list[str]) -> list[bytes]:
-        if len(self.known) > KNOWN_PIECES:
+        if self.known_bytes > KNOWN_BYTES:
             self.known.clear()
-        known, parts, new = self.known, [], {}
+            self.known_bytes = 0
+        known, parts, new, before = self.known, [], {}, len(self.known)
         for piece in pieces:
             word = piece
             # Behind other characters than these, a mark may belong to a longer run.
@@ -76,6 +78,8 @@ class Encoder:
                 known[marks] = self._plain(marks)
             parts.append((word, marks))
         known.update(zip(new, self._whole(list(new))))
+        # A plain word seldom takes more than its PIECE_BYTES; other pieces can be of any length.
+        self.known_bytes += PIECE_BYTES * (len(known) - before) + sum(len(w) + len(known[w]) for w in new)
         return [known[word] + known[marks] if marks else known[word] for word, marks in parts]
 
 
