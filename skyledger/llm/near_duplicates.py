@@ -60,7 +60,7 @@ def _similar(least: float):
 
 def links(texts: DataFrame, least: float) -> DataFrame:
     """Verified links (``a``, ``b``) between rows of ``texts`` (``id``, ``text``, no text twice)."""
-    bands = (texts.mapInArrow(_bands, "id long, bands array<long>")
+    bands = (texts.mapInArrow(arrays.tidy(_bands), "id long, bands array<long>")
              .select("id", F.posexplode("bands").alias("band", "value")).select("id", F.xxhash64("band", "value").alias("bucket")))
     bands = materialize(bands, "bands")
     shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").withColumnRenamed("bucket", "of")
@@ -75,7 +75,7 @@ def links(texts: DataFrame, least: float) -> DataFrame:
     pairs = materialize(pairs, "pairs")
     side = lambda name: texts.select(F.col("id").alias(f"_{name}"), F.col("text").alias(f"text_{name}"))
     both = pairs.join(side("a"), F.col("a") == F.col("_a")).join(side("b"), F.col("b") == F.col("_b"))
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(least), "a long, b long")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(arrays.tidy(_similar(least)), "a long, b long")
 
 
 def classes(docs: DataFrame, text: str = "text", key: str = "doc_id", least: float = 0.8) -> DataFrame:

@@ -7,7 +7,8 @@ so memory stays bounded however many texts a batch holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -62,6 +63,21 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
         first = last
 
 
+def tidy(run: Callable) -> Callable:
+    """Let a function over Arrow batches return freed memory to the system when a task ends.
+
+    Spark keeps Python workers for later tasks, and each would go on holding what its
+    largest task took.
+    """
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+    return tidied
+
+
 def words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, start and end of every maximal run of ``kind`` bytes; runs end where a row ends."""
     inside = kind[data]

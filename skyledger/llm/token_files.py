@@ -30,7 +30,7 @@ from skyledger.llm.columns import kept_columns, text_of
 SLICE_BYTES = 4 << 20
 
 #: Memory for remembered pieces, after which a worker starts afresh, and what a piece takes beside its text and ids.
-KNOWN_BYTES, PIECE_BYTES = 40 << 20, 200
+KNOWN_BYTES, PIECE_BYTES = 24 << 20, 200
 
 MARKS = ".,;:!?"
 
@@ -150,7 +150,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int, text: str
 
     schema = T.StructType([*rows.schema.fields[:-1], T.StructField("start_in_part", T.LongType()), T.StructField("n_tokens", T.LongType()),
                            T.StructField("tokens", T.ArrayType(T.IntegerType()))])
-    (rows.mapInArrow(encoded, schema).withColumn("part", F.spark_partition_id())
+    (rows.mapInArrow(arrays.tidy(encoded), schema).withColumn("part", F.spark_partition_id())
      .write.options(**file_options()).parquet(path))
 
 
