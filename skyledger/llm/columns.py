@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.operators.keys import number_in_order
 
@@ -29,6 +30,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def map_in_arrow(df: DataFrame, run: Callable, schema: T.StructType) -> DataFrame:
+    """``mapInArrow`` for columns of any name: those with dots or blanks travel under plain names."""
+    plain = {name: f"_column{i}" for i, name in enumerate(df.columns) if not name.isidentifier()}
+    sent = df.select(*[F.col(quoted(c)).alias(plain.get(c, c)) for c in df.columns])
+    found = sent.mapInArrow(run, T.StructType([T.StructField(plain.get(f.name, f.name), f.dataType) for f in schema]))
+    return found.select(*[F.col(plain.get(f.name, f.name)).alias(f.name) for f in schema])
+
+
 def printed_words(text: Column) -> Column:
     """The words of a text that white space separates."""
     return F.array_remove(F.split(text, WHITE_SPACE), "")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.llm import text_arrays as arrays
-from skyledger.llm.columns import kept_columns, text_of
+from skyledger.llm.columns import kept_columns, map_in_arrow, text_of
 from skyledger.llm.word_index import WordIndex
 
 SHARD_BYTES = 3 << 20
@@ -121,7 +121,7 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_te
                 yield from _search(shard, windows, ids).to_batches()
 
         schema = T.StructType([*rows.schema.fields, T.StructField("_found", T.ArrayType(T.StringType()))])
-        rows = rows.mapInArrow(arrays.tidy(search), schema).withColumn("_items", F.concat("_items", "_found")).drop("_found")
+        rows = map_in_arrow(rows, arrays.tidy(search), schema).withColumn("_items", F.concat("_items", "_found")).drop("_found")
         searched = True
     if not searched:
         rows = rows.withColumn("_n_words", F.size(F.array_remove(F.split(F.lower("_text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")).cast("long"))

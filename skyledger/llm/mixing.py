@@ -91,10 +91,10 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", key: str =
             .withColumn("_middle", F.col("_before") + F.sum("size").over(inside) - F.col("size") / 2)
             .groupBy("_of", "_last").agg(F.max(F.when(F.col("_middle") <= F.col("rest"), F.struct("_key", "_tie"))).alias("_end")))
     cuts = materialize(plan.join(ends, F.col("source").eqNullSafe(F.col("_of")), "left")
-                       .select(F.col("source").alias("_source"), "source_size", "target", "epochs", "_last", "_end"), "mixing-cuts")
+                       .select(F.col("source").alias("_source"), "source_size", "target", F.col("epochs").alias("_epochs"), "_last", "_end"), "mixing-cuts")
     chosen = (F.col("_slice") < F.col("_last")) | ((F.col("_slice") == F.col("_last")) & (F.struct("_key", "_tie") <= F.col("_end")))
     return (measured.join(cuts, F.col("_of").eqNullSafe(F.col("_source")), "left")
-            .select(*kept, F.col("_size").alias("size"), "source_size", "target", (F.col("epochs") + F.coalesce(chosen, F.lit(False)).cast("int")).cast("int").alias("copies")))
+            .select(*kept, F.col("_size").alias("size"), "source_size", "target", (F.col("_epochs") + F.coalesce(chosen, F.lit(False)).cast("int")).cast("int").alias("copies")))
 
 
 def repeat_copies(mixed: DataFrame, columns: list[str]) -> DataFrame:

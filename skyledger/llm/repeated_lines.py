@@ -101,9 +101,9 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     firsts = groups.groupBy("group").agg(F.min("first").alias("stays"), F.sum("n").alias("all")).where(F.col("all") > 1)
     repeated = materialize(groups.join(firsts, "group").select("line", "stays"), "repeated-lines")
     gone = (every.join(repeated, "line").where(F.struct("id", "at") != F.col("stays"))
-            .groupBy(F.col("id").alias("of")).agg(F.sort_array(F.collect_list("at")).alias("_gone")))
+            .groupBy(F.col("id").alias("_gone_of")).agg(F.sort_array(F.collect_list("at")).alias("_gone")))
     kept = kept_columns(docs.drop("_id"), ["n_lines", "n_removed", text])
-    rows = docs.join(gone, F.col("_id") == F.col("of"), "left").select(*kept, F.col(text), F.split(text, "\n").alias("_lines"), "_gone")
+    rows = docs.join(gone, F.col("_id") == F.col("_gone_of"), "left").select(*kept, F.col(text), F.split(text, "\n").alias("_lines"), "_gone")
     left = F.array_join(F.filter("_lines", lambda line, i: ~F.array_contains("_gone", i)), "\n")
     return rows.select(*kept, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(left).alias(text),
                        F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines")).cast("long").alias("n_lines"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.llm import text_arrays as arrays
-from skyledger.llm.columns import kept_columns, text_of, with_unique_key
+from skyledger.llm.columns import kept_columns, map_in_arrow, text_of, with_unique_key
 from skyledger.llm.decontamination import gathered
 from skyledger.llm.suffixes import sort_suffixes
 
@@ -241,9 +241,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", len
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     pieces = rows.select("_id", text_of(text).alias("_text")).mapInArrow(_send(length, size // BUCKET_BYTES + 1), PIECES)
     spans = (pieces.groupBy("bucket").applyInArrow(_repeats(length), "id long, start int, end int")
-             .groupBy("id").agg(F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends")))
-    joined = rows.join(spans, F.col("_id") == F.col("id"), "left").select(
+             .groupBy(F.col("id").alias("_span_of")).agg(F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends")))
+    joined = rows.join(spans, F.col("_id") == F.col("_span_of"), "left").select(
         *kept, F.octet_length(text_of(text)).cast("long").alias("n_bytes"), text_of(text).cast("binary").alias("_text"),
         *[F.coalesce(c, F.array().cast("array<int>")).alias(c) for c in ("_starts", "_ends")])
     schema = T.StructType([*joined.schema.fields[:-3], T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())])
-    return joined.mapInArrow(_without, schema)
+    return map_in_arrow(joined, _without, schema)

@@ -23,14 +23,14 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from skyledger.llm import text_arrays as arrays
-from skyledger.llm.columns import kept_columns, text_of
+from skyledger.llm.columns import kept_columns, map_in_arrow, text_of
 
 
 #: Text encoded at a time.
 SLICE_BYTES = 4 << 20
 
 #: Memory for remembered pieces, after which a worker starts afresh, and what a piece takes beside its text and ids.
-KNOWN_BYTES, PIECE_BYTES = 24 << 20, 200
+KNOWN_BYTES, PIECE_BYTES = 56 << 20, 200
 
 MARKS = ".,;:!?"
 
@@ -150,7 +150,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int, text: str
 
     schema = T.StructType([*rows.schema.fields[:-1], T.StructField("start_in_part", T.LongType()), T.StructField("n_tokens", T.LongType()),
                            T.StructField("tokens", T.ArrayType(T.IntegerType()))])
-    (rows.mapInArrow(arrays.tidy(encoded), schema).withColumn("part", F.spark_partition_id())
+    (map_in_arrow(rows, arrays.tidy(encoded), schema).withColumn("part", F.spark_partition_id())
      .write.options(**file_options()).parquet(path))
 
 
@@ -166,7 +166,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 def checksums(tokens: DataFrame, column: str = "tokens") -> DataFrame:
     """Replace the token list by ``ids_crc32``, the CRC-32 of its ids as little-endian 32-bit numbers."""
-    rows = tokens.select(*[c for c in tokens.columns if c != column], column)
+    rows = tokens.select(*kept_columns(tokens, [column]), column)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,4 +175,4 @@ def checksums(tokens: DataFrame, column: str = "tokens") -> DataFrame:
             sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(offsets, offsets[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sums, pa.int64())], [*batch.schema.names[:-1], "ids_crc32"])
 
-    return rows.mapInArrow(summed, T.StructType([*rows.schema.fields[:-1], T.StructField("ids_crc32", T.LongType())]))
+    return map_in_arrow(rows, summed, T.StructType([*rows.schema.fields[:-1], T.StructField("ids_crc32", T.LongType())]))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from skyledger.llm import (decontamination, jobs, language_id, license_scan, mixing, near_duplicates, quality_rules, repeated_lines,
                            repeated_text, text_scores, token_files)
 from skyledger.sources import scratch_folder
@@ -141,3 +142,33 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs):
                                  repeated_lines.remove_repeated_lines, quality_rules.measure, lambda d: text_scores.score_texts(d, F.lit(True))])
 def test_empty_tables(docs, run):
     assert run(docs.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("run", [
+    license_scan.scan_licenses, lambda d: decontamination.find_passages(d, d.select(F.lit("q").alias("item_id"), "text")), mixing.mix, repeated_text.remove_repeats,
+    repeated_lines.remove_repeated_lines, quality_rules.measure])
+def test_other_columns_pass_whatever_their_names(spark, run):
+    docs = spark.createDataFrame([(1, PLAIN), (2, PLAIN), (None, None)], "doc_id long, text string").withColumn("source", F.lit("s"))
+    names = ["id", "of", "epochs", "a.b", "start in"]
+    found = run(docs.select("*", *[F.lit(i).alias(n) for i, n in enumerate(names)]))
+    assert [r[n] for r in found.collect() for n in names] == [*range(5)] * 3
+
+
+def test_token_files_hold_columns_of_any_name(spark):
+    path = scratch_folder(spark, "tokens")
+    token_files.write_tokens(spark.createDataFrame([(1, "a b", 5)], "doc_id long, text string, `x.y` int"), path, jobs.tokenizer_file(), 2)
+    assert token_files.checksums(token_files.read_tokens(spark, path)).first()["x.y"] == 5
+
+
+def test_pipeline_keeps_clean_documents_once_and_drops_leaks(spark, tmp_path):
+    # Made up for the test: 40 texts, a copy of one, one with a benchmark passage, one that is too short.
+    text = lambda i: " ".join(f"word{i}x{k}" for k in range(80))
+    leak = " ".join(f"answer{k}" for k in range(12))
+    docs = [(i, text(i), "en", "web", 10) for i in range(40)] + [(40, text(3), "en", "web", 10), (41, text(41) + " " + leak, "en", "web", 10), (42, "short", None, None, 5)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("q", leak)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    times = collections.Counter(r.doc_id for r in found)
+    assert set(times) <= set(range(40)) and len(times) == 40 and max(times.values()) == 2
+    assert sum(r.n_tokens for r in found) == max(r.start + r.n_tokens for r in found)
