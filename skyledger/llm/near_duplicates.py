@@ -2,11 +2,11 @@
 
 Equal texts are grouped first, and one of each goes on. Its runs of five words, with
 their counts, get a BagMinHash signature, cut into bands; documents that agree in a
-band are candidates. A group of candidates isn't paired with itself: each member is
-compared with the group's centre, the member that shares most bands with others (the
-text from which the others were copied, as they differ less from it than from each
-other), and with one member drawn for each band anew. Candidates are verified on their
-whole texts. Verified links are joined to classes.
+band are candidates. Each is compared with the centre of its group first, the member that
+shares most bands with others (the text from which the others were copied, as they differ
+less from it than from each other). What is not connected by then is compared with the
+whole group, unless the signatures are too far apart. Candidates are verified on their
+whole texts, and verified links are joined to classes.
 """
 
 from __future__ import annotations
@@ -15,32 +15,37 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import bag_minhash as bag
 from skyledger.llm import text_arrays as arrays
 from skyledger.llm.columns import kept_columns
-from skyledger.llm.components import components
+from skyledger.llm.linking import connect, shared_buckets
 from skyledger.sources.tables import materialize
 
 PLACES = 128
 BAND = 4
 
+#: Two texts of similarity 0.8 differ in 12.8 of 128 one-bit places, give or take 3.4.
+FAR_BITS = 26
+
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Band hashes of each text; none for a text without words."""
+    """Band hashes of each text, and one bit of every place; none for a text without words."""
     for batch in batches:
-        found = []
+        found, sketches = [], []
         for count, *elements in bag.shingles(batch.column(1)):
             signature = bag.signatures(count, *elements, PLACES)
             values = arrays.mixed(signature.view(np.uint64)).reshape(count, -1, BAND)
+            sketches += np.packbits((values & np.uint64(1)).astype(bool).reshape(count, PLACES), axis=1).view(np.int64).tolist()
             mixed = np.zeros(values.shape[:2], np.uint64)
             for i in range(BAND):
                 mixed = arrays.mixed(mixed + values[:, :, i])
             rows = mixed.view(np.int64).tolist()
             found += [row if full else None for row, full in zip(rows, np.isfinite(signature).all(axis=1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "bands"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                                         ["id", "bands", "sketch"])
 
 
 def _similar(least: float):
@@ -58,24 +63,21 @@ def _similar(least: float):
     return verified
 
 
-def links(texts: DataFrame, least: float) -> DataFrame:
-    """Verified links (``a``, ``b``) between rows of ``texts`` (``id``, ``text``, no text twice)."""
-    bands = (texts.mapInArrow(arrays.tidy(_bands), "id long, bands array<long>")
-             .select("id", F.posexplode("bands").alias("band", "value")).select("id", F.xxhash64("band", "value").alias("bucket")))
-    bands = materialize(bands, "bands")
-    shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").withColumnRenamed("bucket", "of")
-    shared = materialize(bands.join(shared, F.col("bucket") == F.col("of")).drop("of"), "shared-bands")
-    central = shared.groupBy("id").agg(F.sum("n").alias("met")).withColumnRenamed("id", "member")
-    leaders = (shared.join(central, F.col("id") == F.col("member")).groupBy("bucket")
-               .agg(F.max(F.struct("met", (-F.col("id")).alias("id")))["id"].alias("centre"),
-                    F.min_by("id", F.xxhash64("id", "bucket")).alias("drawn")).withColumnRenamed("bucket", "of"))
-    pairs = (shared.join(leaders, F.col("bucket") == F.col("of"))
-             .select("id", F.explode(F.array(-F.col("centre"), F.col("drawn"))).alias("leader")).where("id <> leader")
-             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
-    pairs = materialize(pairs, "pairs")
+def _near(one: Column, other: Column) -> Column:
+    return F.bit_count(one[0].bitwiseXOR(other[0])) + F.bit_count(one[1].bitwiseXOR(other[1])) <= FAR_BITS
+
+
+def connected(texts: DataFrame, least: float) -> DataFrame:
+    """``id`` and ``component`` of the rows of ``texts`` (``id``, ``text``, no text twice) that links of at least ``least`` connect."""
+    signed = materialize(texts.mapInArrow(arrays.tidy(_bands), "id long, bands array<long>, sketch array<long>").where("bands is not null"), "bands")
+    bands = signed.select("id", F.posexplode("bands").alias("band", "value")).select("id", F.xxhash64("band", "value").alias("bucket"))
     side = lambda name: texts.select(F.col("id").alias(f"_{name}"), F.col("text").alias(f"text_{name}"))
-    both = pairs.join(side("a"), F.col("a") == F.col("_a")).join(side("b"), F.col("b") == F.col("_b"))
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(arrays.tidy(_similar(least)), "a long, b long")
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(side("a"), F.col("a") == F.col("_a")).join(side("b"), F.col("b") == F.col("_b"))
+        return both.select("a", "b", "text_a", "text_b").mapInArrow(arrays.tidy(_similar(least)), "a long, b long")
+
+    return connect(shared_buckets(bands), signed.select("id", "sketch"), _near, verify)
 
 
 def classes(docs: DataFrame, text: str = "text", key: str = "doc_id", least: float = 0.8) -> DataFrame:
@@ -93,7 +95,7 @@ def classes(docs: DataFrame, text: str = "text", key: str = "doc_id", least: flo
     # Each distinct text once, under the smallest key that has it.
     texts = (docs.where(F.length(text) > 0).select(F.col(key).alias("id"), F.col(text).alias("text"))
              .join(first.select(F.col("first"), "same"), (F.col("id") == F.col("first")) & (F.md5(F.col("text").cast("binary")) == F.col("same")), "left_semi"))
-    joined = components(links(texts, least)).withColumnRenamed("id", "linked")
+    joined = connected(texts, least).withColumnRenamed("id", "linked")
     found = materialize(copies.join(joined, F.col("first") == F.col("linked"), "left")
                         .select("id", F.coalesce("component", "first").alias("class_id")), "classes")
     sizes = found.groupBy("class_id").agg(F.count("*").alias("class_size")).withColumnRenamed("class_id", "class")
