@@ -32,8 +32,9 @@ _PAIRS = {4: [(0, 1), (1, 2), (2, 3), (3, 0), (0, 2), (1, 3)], BLOCKS: [(i, (i +
 #: Lines of up to so many words are too short for blocks.
 SHORT = 8
 
-#: Two lines of edit similarity 0.8 differ in about 15 of the 64 bits of a SimHash over all words, give or take 3.5.
-FAR_BITS = 26
+#: Lines with a fifth of their words changed differ in about 13 of the 64 bits of a SimHash over all words, give
+#: or take 3.2; unrelated lines in 32, give or take 4.
+FAR_BITS = 22
 
 _NORMAL = np.where(arrays.ALNUM, arrays.LOWER, 32).astype(np.uint8)[arrays.LOWER]
 _NORMAL[48:58] = 48
@@ -153,14 +154,14 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
                                                      F.first(F.struct("print", "length")).alias("sketch")), "distinct-lines")
     shared = shared_buckets(distinct.select(F.col("line").alias("id"), F.explode(F.array_distinct("keys")).alias("bucket")))
     asked = (distinct.join(shared.select(F.col("id").alias("_met")), F.col("line") == F.col("_met"), "left_semi")
-             .groupBy(F.col("first.id").alias("of")).agg(F.collect_list(F.struct("line", "first.at")).alias("asked")))
+             .groupBy(F.col("first.id").alias("of")).agg(F.collect_list(F.struct("line", "first.at", "sketch")).alias("asked")))
     texts = materialize(docs.select("_id", text).join(asked, F.col("_id") == F.col("of"))
                         .select(F.split(text, "\n").alias("_lines"), F.explode("asked").alias("x"))
-                        .select("x.line", _normal(F.get("_lines", F.col("x.at"))).alias("words")), "line-texts")
-    side = lambda name: texts.select(F.col("line").alias(name), F.col("words").alias(f"words_{name}"))
+                        .select("x.line", "x.sketch", _normal(F.get("_lines", F.col("x.at"))).alias("words")), "line-texts")
+    side = lambda name: texts.select(F.col("line").alias(name), F.col("words").alias(f"words_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     # With a limit the distance is only worked out near the diagonal, and is -1 beyond it.
     distance = F.expr(f"levenshtein(words_a, words_b, cast(greatest(length(words_a), length(words_b)) * {round(1 - least, 9)} as int))")
-    verify = lambda pairs: pairs.join(side("a"), "a").join(side("b"), "b").where(distance >= 0).select("a", "b")
+    verify = lambda pairs: pairs.join(side("a"), "a").join(side("b"), "b").where(_near(F.col("sketch_a"), F.col("sketch_b")) & (distance >= 0)).select("a", "b")
     linked = connect(shared, distinct.select(F.col("line").alias("id"), "sketch"), _near, verify)
     groups = distinct.join(linked.withColumnRenamed("id", "_line"), F.col("line") == F.col("_line"), "left").select(
         "line", "first", "n", F.coalesce("component", "line").alias("group"))
