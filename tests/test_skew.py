@@ -67,3 +67,12 @@ def test_light_tables_are_joined_as_usual(spark, monkeypatch):
     monkeypatch.setattr(skew, "LIGHT_BYTES", 1 << 20)
     df = spark.createDataFrame([(1, 7), (2, None)], "id long, key long")
     assert sorted(map(tuple, join_unique(df, spark.createDataFrame([(7, "a")], "key long, name string"), "key", ["id"]).collect())) == [(1, 7, "a"), (2, None, None)]
+
+
+@pytest.mark.parametrize("light", [0, 1 << 40])
+def test_many_partners_are_not_broadcast(spark, monkeypatch, tmp_path, light):
+    monkeypatch.setattr(skew, "LIGHT_BYTES", light)
+    spark.range(400_000).select(F.xxhash64("id").alias("key"), F.lit(True).alias("known")).write.parquet(str(tmp_path / "partners"))
+    joined = join_unique(spark.range(10).withColumn("key", F.xxhash64("id")), spark.read.parquet(str(tmp_path / "partners")), "key", ["id"])
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.where("known").count() == 10
