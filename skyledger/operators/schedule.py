@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.common import distinct_flights, distinct_schedule
 from skyledger.operators.inventory import rank_within
-from skyledger.operators.skew import join_unique
+from skyledger.operators.skew import join_unique, unless_small
 from skyledger.schemas import CABINS
 
 
 def dated_flights(flights: DataFrame, schedule: DataFrame) -> DataFrame:
     """One row per flight: its route and ``departure_date``, NULL when it isn't scheduled."""
     dates = distinct_schedule(schedule).select("flight_id", "departure_date")
-    return distinct_flights(flights).select("flight_id", "departure_code", "arrival_code").join(dates, "flight_id", "left")
+    return distinct_flights(flights).select("flight_id", "departure_code", "arrival_code").join(unless_small(dates), "flight_id", "left")
 
 
 def passenger_manifests(tickets: DataFrame, flights: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def booking_curve(admitted: DataFrame, flights: DataFrame, schedule: DataFrame)
     """
     received = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
     per_day = admitted.groupBy("flight_id", received.alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    counts = (per_day.join(dated_flights(flights, schedule).where("departure_date IS NOT NULL"), "flight_id")
+    counts = (per_day.join(unless_small(dated_flights(flights, schedule).where("departure_date IS NOT NULL")), "flight_id")
               .groupBy("departure_code", "arrival_code", F.date_diff("departure_date", "day").alias("days_before")).agg(F.sum("n").alias("bookings")))
     from_far = Window.partitionBy("departure_code", "arrival_code").orderBy(F.col("days_before").desc())
     return counts.withColumn("booked_so_far", F.sum("bookings").over(from_far))
