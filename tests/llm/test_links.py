@@ -73,3 +73,13 @@ def _distance(one, other):
         for j, y in enumerate(other, 1):
             last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
     return row[-1]
+
+
+def test_near_lines_of_a_group_whose_centre_has_no_near_copy(spark):
+    # Made up for the test: all lines share four words, and of the last word only five pairs are near copies.
+    draw = random.Random(3)
+    ends = ["".join(draw.choices("abcdefghijklmnop", k=40)) for _ in range(60)]
+    ends += [end[:-1] + "z" for end in ends[:5]]
+    lines = [(i, f"these words are shared {end}") for i, end in enumerate(ends)]
+    found = repeated_lines.remove_repeated_lines(spark.createDataFrame(lines, "doc_id long, text string"))
+    assert {r.doc_id for r in found.where("n_removed = 1").collect()} == set(range(60, 65))
