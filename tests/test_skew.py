@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import reports, skew
+from skyledger.operators import checks, reports, skew
 from skyledger.operators.inventory import rank_within
 from skyledger.operators.skew import join_unique
 
@@ -76,3 +76,12 @@ def test_many_partners_are_not_broadcast(spark, monkeypatch, tmp_path, light):
     joined = join_unique(spark.range(10).withColumn("key", F.xxhash64("id")), spark.read.parquet(str(tmp_path / "partners")), "key", ["id"])
     assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.where("known").count() == 10
+
+
+def test_enrollments_keep_only_the_accounts_that_they_name(spark):
+    enrolled = spark.createDataFrame([(1, 1, 5, "10"), (2, 2, 6, "10"), (3, 3, 5, "20"), (4, 4, 7, "5"), (5, 5, None, "5")],
+                                     "enroll_seq long, received_at long, account_id long, discount_pct string")
+    decided = checks.validate_premium_enrollments(enrolled, spark.createDataFrame([(7, 1)], "account_id long, discount_pct long"),
+                                                  spark.createDataFrame([(5,), (7,), (8,)], "account_id long"))
+    assert {r.enroll_seq: r.reject_reason for r in decided.collect()} == {1: None, 2: "missing_parent", 3: "duplicate_key", 4: "duplicate_key", 5: "not_null"}
+    assert "LeftSemi" in decided._jdf.queryExecution().optimizedPlan().toString()
