@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import blank_to_null
 from skyledger.operators.common import distinct_airlines, distinct_flights
 from skyledger.operators.inventory import admit_bookings
+from skyledger.operators.skew import join_unique
 from skyledger.sources.tables import materialize
 
+#: Encoded rows stay in memory while a model is fitted and take many times their size in files, so tasks are cut by rows.
+ROWS_PER_TASK = 500_000
+
 ROUTE_FEATURES = ["departure_code", "arrival_code", "airline_name", "aircraft_type"]
 
 
@@ -58,6 +62,12 @@ def flight_features(flights: DataFrame, airlines: DataFrame) -> DataFrame:
             .select("flight_id", "seats_free", *ROUTE_FEATURES))
 
 
+def in_even_tasks(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt over so many tasks that none fits a model to more than ``ROWS_PER_TASK`` of them."""
+    needed = -(-rows.count() // ROWS_PER_TASK)
+    return rows.repartition(needed) if needed > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 @dataclass
 class Fitted:
     model: PipelineModel
@@ -105,9 +115,10 @@ def predict_fare(tickets: DataFrame, flights: DataFrame, airlines: DataFrame, re
     """
     feats = flight_features(flights, airlines).drop("seats_free")
     # Every fitting pass scans these rows, so they are joined once and stored.
-    sold = materialize(tickets.select("flight_id", "cabin", F.col("price").cast("double").alias("label"))
-                       .join(feats, "flight_id"), "fare-training-rows")
+    priced = tickets.select("ticket_id", "flight_id", "cabin", F.col("price").cast("double").alias("label"))
+    sold = materialize(join_unique(priced, feats, "flight_id", ["ticket_id"], "inner").drop("ticket_id"), "fare-training-rows")
     train, test = held_out_split(sold, sold.columns, seed)
+    train = in_even_tasks(train)
     # L-BFGS: each iteration is one distributed pass and the driver holds only
     # vectors as long as the feature count, which grows with the airports; the
     # normal equations would need a dense square of that size on the driver.
@@ -116,9 +127,8 @@ def predict_fare(tickets: DataFrame, flights: DataFrame, airlines: DataFrame, re
                                             elasticNetParam=0.0)])
     model = pipeline.fit(train)
     r2 = RegressionEvaluator(metricName="r2").evaluate(model.transform(test))
-    asked = (requests.dropDuplicates(["request_seq"])
-             .select("request_seq", "flight_id", blank_to_null("cabin").alias("cabin"))
-             .join(feats, "flight_id", "left"))
+    asked = join_unique(requests.select("request_seq", "flight_id", blank_to_null("cabin").alias("cabin")).dropDuplicates(["request_seq"]),
+                        feats, "flight_id", ["request_seq"])
     scored = model.transform(asked).select("request_seq", "flight_id", "cabin",
                                            F.col("prediction").alias("predicted_price"))
     return Fitted(model, r2, scored)

@@ -30,3 +30,10 @@ def test_fare_predicts_every_request(spark, root):
     fitted = learning.predict_fare(tickets, flights, airlines, requests)
     assert fitted.scored.count() == requests.dropDuplicates(["request_seq"]).count()
     assert fitted.held_out_metric > 0.0
+
+
+def test_no_task_gets_more_rows_than_the_limit_to_fit(spark, monkeypatch):
+    monkeypatch.setattr(learning, "ROWS_PER_TASK", 100)
+    rows = learning.in_even_tasks(spark.range(0, 10_000, 1, 2))
+    assert max(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()) <= 110
+    assert rows.count() == 10_000 and learning.in_even_tasks(rows.limit(50)).count() == 50
