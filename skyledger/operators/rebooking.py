@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.common import distinct_flights, distinct_schedule
 from skyledger.operators.inventory import rank_within
 from skyledger.operators.keys import ARRIVAL_ORDER, number_in_order, running_total
-from skyledger.operators.skew import join_unique
+from skyledger.operators.skew import join_unique, unless_small
 
 #: Places in a route's line that are matched by one join key.
 BLOCK = 64
@@ -33,7 +33,7 @@ def seat_ranges(flights: DataFrame, schedule: DataFrame) -> DataFrame:
     """
     dated = distinct_schedule(schedule).select("flight_id", "departure_date")
     free = (distinct_flights(flights).where("seats_free > 0").select("flight_id", "seats_free", _route())
-            .join(dated, "flight_id", "left").withColumn("_undated", F.col("departure_date").isNull()))
+            .join(unless_small(dated), "flight_id", "left").withColumn("_undated", F.col("departure_date").isNull()))
     lined = running_total(free, ["_route", "_undated", "departure_date", "flight_id"], "seats_free", "_through")
     begins = lined.groupBy("_route").agg(F.min(F.col("_through") - F.col("seats_free")).alias("_begin"))
     to = F.col("_through") - F.col("_begin")
