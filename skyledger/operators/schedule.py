@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators import skew
 from skyledger.operators.common import distinct_flights, distinct_schedule
-from skyledger.operators.inventory import rank_within
 from skyledger.operators.skew import join_unique, unless_small
 from skyledger.schemas import CABINS
 
@@ -20,17 +20,24 @@ def dated_flights(flights: DataFrame, schedule: DataFrame) -> DataFrame:
 def passenger_manifests(tickets: DataFrame, flights: DataFrame, schedule: DataFrame) -> DataFrame:
     """Number every flight's tickets by seat and mark seats that several of them hold.
 
-    Line numbers come from one numbering over all tickets in (flight, seat, ticket)
-    order, so a flight with a huge share of them spans many tasks. Tickets that name no
-    flight drop out.
+    Tickets are shuffled once. A flight is numbered in one task, or seat by seat if it
+    has very many tickets; then each seat goes on from the number of tickets before it.
+    Tickets that name no flight drop out.
     """
-    held = join_unique(tickets.select("ticket_id", "flight_id", "seat_no", "cabin", "passenger_first", "passenger_last"),
-                       dated_flights(flights, schedule), "flight_id", ["ticket_id"], "inner")
-    lines = rank_within(held, "flight_id", ["seat_no", "ticket_id"], "line_no")
-    shared = tickets.groupBy("flight_id", "seat_no").count().where("count > 1").select(F.struct("flight_id", "seat_no").alias("_seat"), F.lit(True).alias("_shared"))
-    marked = join_unique(lines.withColumn("_seat", F.struct("flight_id", "seat_no")), shared, "_seat", ["ticket_id"])
-    return marked.select("ticket_id", "departure_date", "flight_id", "departure_code", "arrival_code", F.col("line_no").cast("int"), "seat_no", "cabin",
-                         "passenger_first", "passenger_last", F.coalesce("_shared", F.lit(False)).alias("seat_shared"))
+    full = F.broadcast(tickets.groupBy(F.col("flight_id").alias("_full")).count().where((F.col("count") > skew.LIGHT_ROWS) & F.col("_full").isNotNull()).select("_full"))
+    # A missing seat number comes before all others.
+    part = F.when(F.col("_full").isNotNull(), F.coalesce("seat_no", F.lit(-1 << 63))).otherwise(0)
+    by_seat = (tickets.select("flight_id", "seat_no").join(full, F.col("flight_id") == F.col("_full")).groupBy("flight_id", part.alias("_part")).count()
+               .withColumn("_before", F.sum("count").over(Window.partitionBy("flight_id").orderBy("_part")) - F.col("count")).drop("count"))
+    parts = (dated_flights(flights, schedule).join(by_seat, "flight_id", "left")
+             .withColumns({"_part": F.coalesce("_part", F.lit(0)), "_before": F.coalesce("_before", F.lit(0))}))
+    held = (tickets.select("ticket_id", "flight_id", "seat_no", "cabin", "passenger_first", "passenger_last")
+            .join(full, F.col("flight_id") == F.col("_full"), "left").withColumn("_part", part).drop("_full")
+            .join(skew.unless_small(parts), ["flight_id", "_part"]))
+    line = F.row_number().over(Window.partitionBy("flight_id", "_part").orderBy("seat_no", "ticket_id")) + F.col("_before")
+    shared = F.count(F.lit(1)).over(Window.partitionBy("flight_id", "_part", "seat_no")) > 1
+    return held.select("ticket_id", "departure_date", "flight_id", "departure_code", "arrival_code", line.cast("int").alias("line_no"), "seat_no", "cabin",
+                       "passenger_first", "passenger_last", shared.alias("seat_shared"))
 
 
 def route_revenue_by_month(tickets: DataFrame, flights: DataFrame, schedule: DataFrame, premium_accounts: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from skyledger import schemas
 from skyledger.operators import schedule as ops
+from skyledger.operators import skew
 from skyledger.plans import archive, ingest
 from skyledger.plans.schedule import write_manifests
 from skyledger.sources.store import BookingStore
@@ -80,3 +81,20 @@ def test_booking_curve_counts_from_the_far_end(spark, tables):
     admitted = spark.createDataFrame([(1, at(2025, 6, 1)), (1, at(2025, 6, 29)), (2, at(2025, 6, 30)), (2, at(2025, 7, 3)), (4, at(2025, 1, 1)), (5, at(2025, 1, 1))],
                                      "flight_id long, received_at timestamp")
     assert rows(ops.booking_curve(admitted, *tables[1:]).select("days_before", "bookings", "booked_so_far")) == [(-2, 1, 4), (1, 2, 3), (29, 1, 1)]
+
+
+@pytest.mark.parametrize("light", [3, 10_000])
+def test_manifests_of_full_flights_without_stored_copies(spark, monkeypatch, tmp_path, light):
+    monkeypatch.setattr(skew, "LIGHT_ROWS", light)
+    rows = [(i, 1 + i % 7 // 3, None if i % 11 == 0 else i * 7 % 5 - 1) for i in range(60)] + [(60, 9, 1), (61, 4, 2), (62, None, 2)]
+    (spark.createDataFrame(rows, "ticket_id long, flight_id long, seat_no long")
+     .selectExpr("*", "'Economy' AS cabin", "'Ann' AS passenger_first", "'Lee' AS passenger_last").write.parquet(str(tmp_path / "tickets")))
+    flights = spark.createDataFrame([(i, "AAA", "BBB") for i in (1, 2, 3, 4)], "flight_id long, departure_code string, arrival_code string")
+    lists = ops.passenger_manifests(spark.read.parquet(str(tmp_path / "tickets")), flights, spark.createDataFrame([], "flight_id long, departure_date date"))
+    want = {}
+    for flight in (1, 2, 3, 4):
+        seats = [r[2] for r in rows if r[1] == flight]
+        ordered = sorted((r for r in rows if r[1] == flight), key=lambda r: (r[2] is not None, r[2] or 0, r[0]))
+        want |= {r[0]: (line, seats.count(r[2]) > 1) for line, r in enumerate(ordered, 1)}
+    assert {r.ticket_id: (r.line_no, r.seat_shared) for r in lists.collect()} == want
+    assert all(str(tmp_path) in path for path in lists.inputFiles())
