@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -138,6 +139,17 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs):
     assert sorted(map(tuple, got)) == want
 
 
+def test_words_are_looked_up_once_for_all_their_capitals_and_marks():
+    with open(jobs.tokenizer_file(), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    pieces = ["Word", "word,", "WORD?!", "d9.", "é.", "...", "x-y!", "[UNK]", "[unk],"]
+    looked_up, plain = [], encoder._plain
+    encoder._plain = lambda word: looked_up.append(word) or plain(word)
+    got = [np.frombuffer(ids, np.int32).tolist() for ids in encoder.encode(pa.array(pieces, pa.large_string()))]
+    assert got == [encoder.tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces]
+    assert looked_up.count("word") == 1
+
+
 @pytest.mark.parametrize("run", [license_scan.scan_licenses, mixing.mix, repeated_text.remove_repeats, near_duplicates.classes,
                                  repeated_lines.remove_repeated_lines, quality_rules.measure, lambda d: text_scores.score_texts(d, F.lit(True))])
 def test_empty_tables(docs, run):
