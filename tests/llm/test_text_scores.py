@@ -3,8 +3,10 @@ from collections import Counter, defaultdict
 from math import log10
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.llm.text_scores import ORDER, SYMBOLS, trie_scores
+from skyledger.llm.text_scores import ORDER, SYMBOLS, score_texts, trie_scores
+from skyledger.sources.tables import find_files
 
 
 def test_strings_are_scored_by_the_longest_context_that_knows_them(spark):
@@ -28,3 +30,11 @@ def test_strings_are_scored_by_the_longest_context_that_knows_them(spark):
     assert {r.key.to_bytes(ORDER + 1): r.value for r in scored.collect()} == pytest.approx({s: score(s) for s in counts})
     # Each length of strings is joined once with the next shorter one, so long strings are not shuffled again for every context.
     assert scored._jdf.queryExecution().optimizedPlan().toString().count("Join ") == ORDER
+
+
+def test_counts_are_removed_once_the_probabilities_are_known(spark):
+    stored = lambda: find_files(spark, f"{spark.sparkContext.getCheckpointDir()}/corpus-counts*")
+    before = stored()
+    scored = score_texts(spark.createDataFrame([(1, "one two"), (2, "two three")], "doc_id long, text string"), F.lit(True))
+    assert stored() == before
+    assert {r.doc_id: (r.n_tokens, r.n_known) for r in scored.collect()} == {1: (3, 3), 2: (3, 3)}
