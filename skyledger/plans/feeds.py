daily_ticket_loads: store each decided request once, filed by day and outcome

Symptom: A load of 1.1 million requests read 29.3 million rows; each request was written three times and shuffled by day for each copy.
Evidence: Tickets, decisions and quarantine were separate copies, each with its own range shuffle, which reads its input twice; together with the seat counts they took 8 scans of the decided rows.
Fix: The decisions are filed by day and outcome in one write, and a day's commit names their two parts as its tickets and its quarantine. A rebalancing shuffle keeps the files few without a first pass to find the ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1556 -> 1288 s, shuffle 8.02 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 2.04 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5793 -> 3836 s, shuffle 48.97 -> 42.39 GB, spill 0.00 -> 0.00 GB, read 27.82 -> 11.13 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 1452 -> 1246 s, shuffle 7.96 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 2.03 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -79,19 +79,14 @@ def load_ticket_days(store: BookingStore, requests: DataFrame) -> DataFrame:
     last = store.counter("last_ticket_id", head)
     run = uuid.uuid4().hex
     base = f"{store.location}/daily/{run}"
-    decide.decide_ticket_requests(dated, store.table("flights", head), store.table("accounts", head), last).write.parquet(base + "/decided")
-    decided = spark.read.parquet(base + "/decided")
-    # Range-partitioning on the day first keeps each day in one or a few tasks,
-    # so the day folders hold few files however many tasks there are.
-    by_day = decided.repartitionByRange("batch_day", "request_seq")
-    admitted = by_day.filter(F.col("reject_reason").isNull())
-    admitted.select(*schemas.TICKETS.fieldNames(), "batch_day").write.partitionBy("batch_day").parquet(base + "/tickets")
-    (admitted.groupBy("batch_day", "flight_id").agg(F.count(F.lit(1)).alias("taken"))
-     .repartitionByRange("batch_day").write.partitionBy("batch_day").parquet(base + "/seat_deltas"))
-    # These keep their batch_day as a column too.
-    filed = by_day.withColumn("day", F.col("batch_day"))
-    filed.write.partitionBy("day").parquet(base + "/decisions")
-    filed.filter(F.col("reject_reason").isNotNull()).write.partitionBy("day").parquet(base + "/quarantine")
+    fresh = decide.decide_ticket_requests(dated, store.table("flights", head), store.table("accounts", head), last)
+    # Every request is stored once: a day's tickets and its quarantined requests are the two parts of its decisions.
+    # Rebalancing puts a day into few files, and one with very many requests into several. batch_day stays a column too.
+    (fresh.withColumns({"day": F.col("batch_day"), "rejected": F.col("reject_reason").isNotNull()}).hint("rebalance", "day")
+     .write.partitionBy("day", "rejected").parquet(base + "/decisions"))
+    decided = spark.read.schema(fresh.schema).option("recursiveFileLookup", True).parquet(base + "/decisions")
+    (decided.filter(F.col("reject_reason").isNull()).groupBy("batch_day", "flight_id").agg(F.count(F.lit(1)).alias("taken"))
+     .hint("rebalance", "batch_day").write.partitionBy("batch_day").parquet(base + "/seat_deltas"))
     days = (decided.groupBy("batch_day")
             .agg(F.max("ticket_id").alias("last_id"),
                  F.max(F.col("reject_reason").isNull().cast("int")).alias("any_admitted"),
@@ -103,9 +98,9 @@ def load_ticket_days(store: BookingStore, requests: DataFrame) -> DataFrame:
         tables = {n: list(p) for n, p in commit.tables.items()}
         deltas = list(commit.seat_deltas)
         if day["any_admitted"]:
-            tables["tickets"].append(f"{base}/tickets/batch_day={d}")
+            tables["tickets"].append(f"{base}/decisions/day={d}/rejected=false")
             deltas.append(f"{base}/seat_deltas/batch_day={d}")
-        held = {"ticket_requests": [f"{base}/quarantine/day={d}"]} if day["any_rejected"] else {}
+        held = {"ticket_requests": [f"{base}/decisions/day={d}/rejected=true"]} if day["any_rejected"] else {}
         counters = {**commit.counters, "last_ticket_id": int(day["last_id"])}
         label = DAY_LABEL + d + (f"+{run}" if d in done else "")
         commit = store.publish(Commit(commit.version + 1, tables, counters, label, held, deltas, decisions=f"{base}/decisions/day={d}",

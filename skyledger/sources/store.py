@@ -266,7 +266,7 @@ class BookingStore:
         if records is None:
             return None
         runs = records.select(F.get_json_object("record", "$.decisions").alias("d")).filter("d IS NOT NULL").distinct().collect()
-        return self.spark.read.parquet(*[r["d"] for r in runs]) if runs else None
+        return self.spark.read.option("recursiveFileLookup", True).parquet(*[r["d"] for r in runs]) if runs else None
 
     def outcomes(self, prefix: str) -> list[str]:
         """Folders with the outcomes of all batches whose label starts with ``prefix``."""

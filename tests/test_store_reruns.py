@@ -1,10 +1,12 @@
 """Loads into the store after a stopped run, and with a label that was used before."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyledger import schemas
 from skyledger.operators import checks
 from skyledger.plans import ingest
 from skyledger.plans.feeds import load_ticket_days
@@ -57,6 +59,23 @@ def test_requests_late_for_a_loaded_day_are_decided(spark, sf001, store):
     assert store.table("tickets").count() == after
 
 
+def test_each_request_of_a_day_is_stored_once(spark, store):
+    # Made-up requests of two days; the accounts and flights that some of them name don't exist.
+    day = lambda d: dt.datetime(2024, 3, d, 23, 59)
+    flight = store.table("flights").where("seats_free > 5").first()["flight_id"]
+    given = [(1, 1, None, flight, "10"), (2, 1, None, None, "10"), (3, 1, -7, flight, "10"), (4, 2, None, -7, "10"), (5, 2, None, flight, "ten"), (5, 2, None, flight, "ten")]
+    requests = spark.createDataFrame([(n, day(d), day(d), None, price, "Economy", "1", "Ann", None, account, named) for n, d, account, named, price in given],
+                                     schemas.TICKET_REQUESTS)
+    tickets, last, free = store.table("tickets").count(), store.counter("last_ticket_id"), store.table("flights").where(f"flight_id = {flight}").first()["seats_free"]
+    decided = load_ticket_days(store, requests)
+    assert sorted(tuple(r) for r in decided.selectExpr("request_seq", "ticket_id", "coalesce(reject_reason, '')", "day(batch_day)").collect()) == [
+        (1, last + 1, "", 1), (2, last + 2, "not_null", 1), (3, last + 3, "missing_parent", 1), (4, last + 4, "missing_parent", 2), (5, last + 5, "bad_type", 2)]
+    assert store.table("tickets").count() == tickets + 1 and store.quarantined("ticket_requests").count() == 2
+    assert store.table("flights").where(f"flight_id = {flight}").first()["seats_free"] == free - 1
+    files = spark.read.option("recursiveFileLookup", True).schema("request_seq long").parquet(f"{store.location}/daily")
+    assert files.where("request_seq IS NOT NULL").count() == 5
+
+
 def test_days_before_a_stop_stay_loaded(spark, sf001, store, monkeypatch):
     requests = read_table(spark, sf001, "ticket_requests").where("received_at < '2024-01-15'")
     publish, published = BookingStore.publish, []
