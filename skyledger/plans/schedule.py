@@ -10,13 +10,18 @@ from skyledger.operators import schedule as ops
 from skyledger.plans.ingest import TICKET_DECISIONS_SQL
 from skyledger.sources import read_table, read_tables, scratch_folder
 
+#: Parts into which lists are dealt by date. Spark joins small parts and splits large ones;
+#: with fewer parts, large dates would share one and each be split with it into many files.
+_DATE_PARTS = 200
+
 
 def write_manifests(manifests: DataFrame, location: str) -> DataFrame:
     """File passenger lists by departure date; reading one date touches its folder alone.
 
-    Each date goes to few files, and a date with very many passengers to several.
+    Each date goes to few files, and a date with very many passengers to several. Rebalancing
+    does that without first computing the lists once more to find out how many fall on a date.
     """
-    (manifests.repartitionByRange("departure_date", "flight_id", "line_no").sortWithinPartitions("departure_date", "flight_id", "line_no")
+    (manifests.hint("rebalance", _DATE_PARTS, "departure_date").sortWithinPartitions("departure_date", "flight_id", "line_no")
      .write.partitionBy("departure_date").parquet(location))
     # The declared schema keeps a date column even where no flight has a date.
     return manifests.sparkSession.read.schema(manifests.schema).parquet(location)

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators import schedule as ops
@@ -38,6 +39,20 @@ def test_manifests_number_seats_and_can_be_read_by_date(spark, tables, tmp_path)
     assert one_day.count() == 3
 
 
+def test_lists_are_computed_once_to_be_filed(spark, tables, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(line):
+        computed.add(1)
+        return line
+
+    lists = ops.passenger_manifests(*tables)
+    filed = write_manifests(lists.withColumn("line_no", F.udf(counted, "int")("line_no")), str(tmp_path / "lists"))
+    assert computed.value == 7
+    assert rows(filed.select(lists.columns)) == rows(lists)
+    assert len([*(tmp_path / "lists").glob("departure_date=*/*.parquet")]) == 4
+
+
 def test_load_factor_needs_known_seats(tables):
     got = {(r.flight_id, r.cabin): (r.seats_sold, r.seats_total, r.load_factor) for r in ops.cabin_load_factor(*tables).collect()}
     assert len(got) == 15
