load_booking_store_from_feeds: compare keys instead of whole rows to size the tables

Symptom: The load shuffled 1001 MB for 0.13 GB of input, over a third of it only to report how many rows each table has.
Evidence: Equal rows count once, so every column of all 5.9 million tickets was shuffled to find them, 367 MB in one stage.
Fix: Where no key comes twice, no row does. Only the keys are shuffled to see that, and whole rows are compared just for tables in which a key repeats.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1664 -> 1393 s, shuffle 10.01 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.76 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 705 -> 210 MB; at 6 GB of input CPU 7112 -> 5172 s, shuffle 60.72 -> 37.74 GB, spill 1.54 -> 0.00 GB, read 21.64 -> 15.73 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 705 -> 700 MB; with hot keys, at 1 GB of input CPU 1707 -> 1377 s, shuffle 9.87 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.73 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 705 -> 237 MB.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -18,13 +19,23 @@ DAY_LABEL = "ticket-day:"
 
 
 def table_sizes(store: BookingStore, commit: Commit | None = None) -> DataFrame:
-    """Distinct rows per stored table, as one Spark job over all six."""
-    parts = [store.table(n, commit).distinct().agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(n).alias("table_name"), "rows") for n in schemas.STORED]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Distinct rows per stored table.
+
+    Where no key comes twice, no row does either, and only the keys need to be compared.
+    Whole rows are compared in the other tables alone. The first column is the key.
+    """
+    tables = {n: store.table(n, commit) for n in schemas.STORED}
+    # Keys are sorted in a fixed number of partitions: they take few bytes on their way, so Spark would put too many into one task.
+    parts = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = []
+    for name, df in tables.items():
+        key = df.columns[0]
+        nth = F.row_number().over(Window.partitionBy(key).orderBy(key))
+        counts.append(df.select(key).repartition(parts, key).select(nth.alias("nth"))
+                      .agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"), F.max("nth").alias("most")))
+    sizes = [(r["table_name"], tables[r["table_name"]].distinct().count() if r["rows"] and r["most"] > 1 else r["rows"])
+             for r in reduce(DataFrame.unionByName, counts).collect()]
+    return store.spark.createDataFrame(sizes, "table_name string, rows bigint")
 
 
 def load_all_feeds(store: BookingStore, root: str, as_of_year: int | None = None,
