load_booking_store_from_feeds, daily_ticket_loads: don't join or read requests again just to count them

Symptom: Loading 1.1 million ticket requests still read 31.2 million rows in the whole load and 20.8 million in the daily one.
Evidence: To find hot flights, the join with all accounts ran a second time. Each such count also worked out the requests' numbers, which it didn't use, and the last id issued took a scan of its own.
Fix: Hot flights are counted in the requests as they were before that join. Offsets of the numbering come by a left join, which Spark leaves out where nothing uses the numbers. The last id is observed while the decisions are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1664 -> 1393 s, shuffle 10.01 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.76 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 705 -> 210 MB; at 6 GB of input CPU 7112 -> 5172 s, shuffle 60.72 -> 37.74 GB, spill 1.54 -> 0.00 GB, read 21.64 -> 15.73 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 705 -> 700 MB; with hot keys, at 1 GB of input CPU 1707 -> 1377 s, shuffle 9.87 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.73 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 705 -> 237 MB.

@@ -102,7 +102,7 @@ def with_parent_flags(requests: DataFrame, accounts: DataFrame, flights: DataFra
     acc = accounts.select("account_id").distinct().withColumn("_account_known", F.lit(True))
     fl = (flights.dropDuplicates(["flight_id"]).select("flight_id", "seats_free")
           .withColumn("_flight_known", F.lit(True)))
-    return join_unique(join_unique(requests, acc, "account_id", ["request_seq"]), fl, "flight_id", ["request_seq"])
+    return join_unique(join_unique(requests, acc, "account_id", ["request_seq"]), fl, "flight_id", ["request_seq"], counted=requests)
 
 
 def missing_parent(account_id: Column, flight_id: Column) -> Column:

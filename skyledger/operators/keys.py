@@ -47,7 +47,8 @@ def number_in_order(df: DataFrame, order: Sequence[str], start: int | Column, id
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
     first = start if isinstance(start, Column) else F.lit(start)
-    return (ranged.join(F.broadcast(offsets), "_part")
+    # A left join, though every partition has an offset: where a later step doesn't need the ids, Spark leaves it out.
+    return (ranged.join(F.broadcast(offsets), "_part", "left")
             .withColumn(id_col, (first + F.col("_offset") + F.col("_pos") + F.lit(1)).cast("long"))
             .drop("_part", "_pos", "_offset"))
 

@@ -34,20 +34,23 @@ def unless_small(partners: DataFrame) -> DataFrame:
     return partners if _estimated_bytes(partners) <= BROADCAST_BYTES else partners.hint("merge")
 
 
-def join_unique(rows: DataFrame, partners: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+def join_unique(rows: DataFrame, partners: DataFrame, key: str, spread_by: Sequence[str], how: str = "left",
+                counted: DataFrame | None = None) -> DataFrame:
     """Join ``rows`` with ``partners``, which has one row per ``key``; no task gets a whole hot key.
 
     ``spread_by`` names columns of ``rows`` that tell the rows of one key apart, such as
     an id; a hash of them deals the rows. ``how`` is "left" or "inner". A NULL key has
     no partner. The result has the columns of ``rows``, then the other columns of
-    ``partners``.
+    ``partners``. Where ``rows`` come from an earlier join that left their number as it was,
+    ``counted`` is what went into it: hot keys are found there, so that it isn't joined twice.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be left or inner, not {how}")
     columns = [*rows.columns, *[c for c in partners.columns if c != key]]
-    if _estimated_bytes(rows) <= LIGHT_BYTES:
+    counted = rows if counted is None else counted
+    if _estimated_bytes(counted) <= LIGHT_BYTES:
         return rows.join(unless_small(partners), key, how).select(*[F.col(f"`{c}`") for c in columns])
-    counts = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = counted.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_rows"))
     hottest = F.broadcast(counts.where(F.col("_rows") > LIGHT_ROWS).orderBy(F.col("_rows").desc(), "_hot").limit(HOT_KEYS).select("_hot"))
     marked = rows.join(hottest, F.col(key) == F.col("_hot"), "left")
     dealt = F.pmod(F.xxhash64(*spread_by), F.lit(DEALS)).cast("int")

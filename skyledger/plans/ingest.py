@@ -8,7 +8,7 @@ counters. A batch label already committed is never loaded again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import checks
@@ -39,10 +39,11 @@ def load_ticket_requests(store: BookingStore, requests: DataFrame, batch: str |
     base = base or store.head()
     last = store.counter("last_ticket_id", base)
     flights = store.table("flights", base)
-    decided = store.stage(ops.decide_ticket_requests(requests, flights, store.table("accounts", base), last),
-                          "ticket_decisions")
+    ids = Observation()
+    decided = store.stage(ops.decide_ticket_requests(requests, flights, store.table("accounts", base), last)
+                          .observe(ids, F.max("ticket_id").alias("last")), "ticket_decisions")
     admitted = ops.admitted_tickets(decided)
-    issued = decided.agg(F.max("ticket_id")).first()[0]
+    issued = ids.get["last"]
     commit = store.commit(
         append={"tickets": admitted},
         seats_taken=admitted.groupBy("flight_id").agg(F.count(F.lit(1)).alias("taken")),

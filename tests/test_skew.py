@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import checks, reports, skew
 from skyledger.operators.inventory import rank_within
+from skyledger.operators.keys import number_in_order
 from skyledger.operators.skew import join_unique
 
 
@@ -63,6 +64,28 @@ def test_hot_buyer_and_hot_flight_are_split(spark, plain_joins):
     assert ranked.where("flight_id = 1").agg(F.max("_k"), F.count_distinct("_k")).first() == (200_100, 200_100)
 
 
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_hot_flights_are_found_without_joining_the_accounts_again(spark, tmp_path):
+    spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "account_id long, nickname string").write.parquet(str(tmp_path / "accounts"))
+    accounts = spark.read.parquet(str(tmp_path / "accounts"))
+    flights = spark.createDataFrame([(5, 9), (5, 9), (6, 0)], "flight_id long, seats_free long")
+    given = [(i, (1, 2, 3, None)[i % 4], (5, 6, 7, None, 5)[i % 5]) for i in range(400)]
+    flagged = checks.with_parent_flags(spark.createDataFrame(given, "request_seq long, account_id long, flight_id long"), accounts, flights)
+    assert _optimized(flagged).count("nickname") == 1
+    assert {tuple(r) for r in flagged.collect()} == {
+        (i, a, f, True if a in (1, 2) else None, {5: 9, 6: 0}.get(f), True if f in (5, 6) else None) for i, a, f in given}
+    assert flagged.count() == 400
+
+
+def test_rows_are_read_without_their_numbers_where_these_are_not_needed(spark):
+    numbered = number_in_order(spark.range(100).withColumn("key", F.col("id") % 3), ["key", "id"], 10, "n")
+    assert "Join" not in _optimized(numbered.groupBy("key").count())
+    assert [r["n"] for r in numbered.orderBy("key", "id").collect()] == [*range(11, 111)]
+
+
 def test_light_tables_are_joined_as_usual(spark, monkeypatch):
     monkeypatch.setattr(skew, "LIGHT_BYTES", 1 << 20)
     df = spark.createDataFrame([(1, 7), (2, None)], "id long, key long")

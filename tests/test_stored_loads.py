@@ -36,6 +36,14 @@ def test_airport_load_leaves_other_tables(spark, tmp_path):
         assert _rows(store.table(name)) == _rows(read_table(spark, root, name)), name
 
 
+def test_ticket_ids_go_on_after_each_load(spark, tmp_path):
+    store = ingest.open_store(spark, _root(), str(tmp_path / "ids"))
+    requests, last = read_table(spark, _root(), "ticket_requests"), store.counter("last_ticket_id")
+    for load, issued in ((requests.where("false"), 0), (requests.where("request_seq <= 40"), 40), (requests.where("false"), 40)):
+        ingest.load_ticket_requests(store, load)
+        assert store.head().counters["last_ticket_id"] == last + issued
+
+
 def test_overlong_cabin_is_no_cabin_but_overlong_name_is_too_long(spark):
     # Made-up requests: cabin, first name, price.
     given = [(1, "C" * 256, "Ann", "10"), (2, "Economy", "A" * 256, "10"), (3, "C" * 256, "Ann", "ten"), (4, "Economy", "Ann", "10")]
